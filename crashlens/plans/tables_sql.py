@@ -12,7 +12,7 @@ from crashlens.plans.feed_sql import (
     MICRO_BATCH_POI_STATS,
     MICRO_BATCH_TOP_CITIES,
 )
-from crashlens.schema import SUMMARY_TABLES
+from crashlens.schema import ACCIDENT_COLUMNS, SUMMARY_TABLES
 
 
 def _upsert(table: str, interval_rows: str) -> str:
@@ -67,3 +67,11 @@ LATE_FEED_RECORDS = _FLAGGED + """
 SELECT topic_partition, record_offset, arrival_time, start_time, batch_start, watermark
 FROM flagged WHERE late
 """
+
+# The statistics stream ends with the same keyed table as the batch upsert.
+STREAM_ACCIDENT_STATISTICS = UPSERT_TOP_CITIES_TABLE
+
+INGEST_ACCIDENT_FEED = CLASSIFIED + f"""
+SELECT topic_partition, record_offset, arrival_time, {", ".join(ACCIDENT_COLUMNS)}, duration_ms
+FROM accepted
+"""
