@@ -208,7 +208,9 @@ def record_lines(accidents: DataFrame) -> DataFrame:
     as NULL.
     """
     fields = F.struct(*[F.col(c).cast("string") for c in ACCIDENT_COLUMNS])
-    options = {**CSV_OPTIONS, "quote": '"', "nullValue": "", "emptyValue": ""}
+    # The CSV writer trims fields by default; a record keeps its white space.
+    options = {**CSV_OPTIONS, "quote": '"', "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     return accidents.select(F.to_csv(fields, options).alias("value"))
 
 
