@@ -135,10 +135,19 @@ class StatisticsJob(FeedStore):
     """Ingest plus the three keyed summary tables, upserted per micro-batch."""
 
     def __init__(self, spark: SparkSession, work_dir: str, earlier_dir: str | None = None,
-                 city: str = DEFAULT_CITY):
+                 city: str = DEFAULT_CITY, sink_format: str | None = None,
+                 sink_options: dict | None = None):
+        """``sink_format`` names a keyed store that upserts on write (for
+        example a Cassandra table through its connector, with ``keyspace`` in
+        ``sink_options``); each micro-batch then also appends the rows it
+        changed to the store's table of the same name.  The Parquet versions
+        stay the job's own record either way.
+        """
         super().__init__(spark, work_dir)
         self.earlier_dir = earlier_dir
         self.builders = summary_builders(city)
+        self.sink_format = sink_format
+        self.sink_options = sink_options or {}
 
     def create_tables(self) -> None:
         """Create each keyed table that is absent, from the earlier state if given."""
@@ -168,6 +177,24 @@ class StatisticsJob(FeedStore):
             build(rows).write.mode("overwrite").parquet(_batch_path(self.interval_root(name), batch_id))
             self.keyed_table(name, batch_id).write.mode("overwrite").parquet(
                 _batch_path(self.table_root(name), batch_id))
+            if self.sink_format is not None:
+                self.publish_changes(name, batch_id)
+
+    def changed_rows(self, name: str, batch_id: int) -> DataFrame:
+        """Rows of the table version ``batch_id`` that the previous version lacks.
+
+        Rows are never deleted, so these are exactly the upserts a keyed store
+        needs; a re-run micro-batch gives the same rows again.
+        """
+        versions = self.spark.read.parquet(self.table_root(name))
+        current = versions.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = versions.where(F.col("batch_id") < batch_id)
+        previous = earlier.join(earlier.agg(F.max("batch_id").alias("batch_id")), "batch_id", "left_semi")
+        return current.exceptAll(previous.drop("batch_id"))
+
+    def publish_changes(self, name: str, batch_id: int) -> None:
+        (self.changed_rows(name, batch_id).write.format(self.sink_format)
+         .options(table=name, **self.sink_options).mode("append").save())
 
     def interval_rows(self, name: str, batch_id: int) -> DataFrame:
         """The latest summary row of every interval written up to ``batch_id``."""

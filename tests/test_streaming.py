@@ -53,6 +53,16 @@ def test_statistics_survive_a_restart(spark, small_dir, tmp_path):
     for name in SUMMARY_TABLES:
         assert as_multiset(second.table(name).collect()) == as_multiset(expected[name].collect()), name
 
+    # Replaying each micro-batch's changed rows into a keyed store, in batch
+    # order, rebuilds the final table.
+    table = "duration_statistic"
+    store = {r["start_date"]: tuple(r) for r in second.initial_table(table).collect()}
+    ids = sorted({r[0] for r in spark.read.parquet(second.table_root(table)).select("batch_id").collect()})
+    for batch_id in [i for i in ids if i >= 0]:
+        for r in second.changed_rows(table, batch_id).collect():
+            store[r["start_date"]] = tuple(r)
+    assert as_multiset(store.values()) == as_multiset(second.table(table).collect())
+
     # Re-run the last micro-batch with its input: nothing changes.
     before = {name: as_multiset(second.table(name).collect()) for name in SUMMARY_TABLES}
     last = spark.read.parquet(os.path.join(source, f"part-{PIECES - 1:05d}.parquet"))
