@@ -24,16 +24,22 @@ def _window_start(col: str = "start_time", seconds: int = WINDOW_SECONDS):
 def interval_watermarks(records: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """``batch_start, watermark``: one row per interval.
 
-    A running maximum over the per-interval maxima: the rows of this window
-    are intervals (one per 30 seconds of arrivals), not records, so the
-    ordered window stays small however many records an interval holds.
+    A running maximum over the per-interval maxima, computed in two levels so
+    that no window holds every interval: within each UTC day of
+    ``batch_start`` (a partitioned window), then across days, whose running
+    maximum needs one row per day only.
     """
-    per_interval = records.groupBy("batch_start").agg(F.max("start_time").alias("_latest"))
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    return per_interval.select(
+    per_interval = records.groupBy("batch_start").agg(F.max("start_time").alias("_latest")).withColumn(
+        "_day", F.to_date("batch_start"))
+    within_day = Window.partitionBy("_day").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_interval.groupBy("_day").agg(F.max("_latest").alias("_day_latest"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select("_day", F.max("_day_latest").over(earlier_days).alias("_before_day"))
+    running = per_interval.select("batch_start", "_day", F.max("_latest").over(within_day).alias("_in_day"))
+    latest_before = F.greatest(F.col("_in_day"), F.col("_before_day"))
+    return running.join(carried, "_day").select(
         "batch_start",
-        (F.max("_latest").over(earlier) - F.make_interval(secs=F.lit(delay_seconds)))
-        .alias("watermark"),
+        (latest_before - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
 
 

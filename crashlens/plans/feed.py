@@ -89,7 +89,7 @@ def micro_batch_poi_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.batch_poi_stats(accepted_with_interval(spark, data_dir), BY_BATCH)
 
 
-def micro_batch_poi_stats_reference_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def micro_batch_poi_stats_truncated_mean_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``micro_batch_poi_stats`` with the variance taken from a truncated mean."""
     return summaries.batch_poi_stats(accepted_with_interval(spark, data_dir), BY_BATCH,
                                      truncated_mean=True)

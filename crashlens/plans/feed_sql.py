@@ -191,7 +191,7 @@ MICRO_BATCH_DURATION_STATS_ALL_CITIES = CLASSIFIED + _duration_stats("accepted",
 
 MICRO_BATCH_POI_STATS = CLASSIFIED + _poi_stats("accepted", "batch_start", truncated=False)
 
-MICRO_BATCH_POI_STATS_REFERENCE_VARIANCE = CLASSIFIED + _poi_stats("accepted", "batch_start", truncated=True)
+MICRO_BATCH_POI_STATS_TRUNCATED_MEAN_VARIANCE = CLASSIFIED + _poi_stats("accepted", "batch_start", truncated=True)
 
 RENDER_SUMMARY_BOUNDS = """
 SELECT start_date, strftime(start_date, '%d/%m/%Y %H:%M:%S') AS start_text,

@@ -44,6 +44,9 @@ from crashlens.sources import feed as feed_source
 BY_INTERVAL = ("batch_start",)
 DEFAULT_CITY = "Cincinnati"
 INITIAL_BATCH = -1
+# The stores of records are partitioned by the UTC day of arrival; copies of a
+# record share its arrival time, so de-duplication reads only those days.
+ARRIVAL_DAY = "arrival_day"
 
 
 def summary_builders(city: str = DEFAULT_CITY) -> dict[str, Callable[[DataFrame], DataFrame]]:
@@ -106,19 +109,32 @@ class FeedStore:
         accepted records written by this micro-batch.
         """
         classified = feed_source.classify_records(batch.dropDuplicates(list(FEED_KEY)))
-        accepted = feed_source.accepted_records(classified).withColumn(
-            "batch_start", summaries.arrival_interval("arrival_time"))
-        rejected = feed_source.rejected_records(classified)
+        accepted = feed_source.accepted_records(classified).withColumns({
+            "batch_start": summaries.arrival_interval("arrival_time"),
+            ARRIVAL_DAY: F.to_date("arrival_time"),
+        })
+        rejected = feed_source.rejected_records(classified).withColumn(ARRIVAL_DAY, F.to_date("arrival_time"))
         accepted = self._new_only(accepted, self.accepted_root, batch_id)
         rejected = self._new_only(rejected, self.quarantine_root, batch_id)
-        accepted.write.mode("overwrite").parquet(_batch_path(self.accepted_root, batch_id))
-        rejected.write.mode("overwrite").parquet(_batch_path(self.quarantine_root, batch_id))
-        return self.spark.read.parquet(_batch_path(self.accepted_root, batch_id))
+        accepted.write.mode("overwrite").partitionBy(ARRIVAL_DAY).parquet(
+            _batch_path(self.accepted_root, batch_id))
+        rejected.write.mode("overwrite").partitionBy(ARRIVAL_DAY).parquet(
+            _batch_path(self.quarantine_root, batch_id))
+        # With the schema given, a micro-batch that accepted nothing reads as empty.
+        return self.spark.read.schema(accepted.schema).parquet(_batch_path(self.accepted_root, batch_id))
 
     def _new_only(self, rows: DataFrame, root: str, batch_id: int) -> DataFrame:
+        """``rows`` without the keys an earlier micro-batch stored.
+
+        Only the arrival days of ``rows`` are read back: the stores are
+        partitioned by arrival day, and the semi-join on it lets Spark prune
+        the other days' folders.
+        """
         earlier = _upto(_read(self.spark, root), batch_id, before=True)
         if earlier is None:
             return rows
+        days = rows.select(ARRIVAL_DAY).distinct()
+        earlier = earlier.join(F.broadcast(days), ARRIVAL_DAY, "left_semi")
         return rows.join(earlier.select(*FEED_KEY), list(FEED_KEY), "left_anti")
 
     def accepted(self, upto: int | None = None) -> DataFrame | None:
@@ -169,10 +185,10 @@ class StatisticsJob(FeedStore):
         """One micro-batch: store records, then re-derive the touched intervals and tables."""
         pin_utc(self.spark)
         new = self.store_records(batch, batch_id)
-        touched = new.select("batch_start").distinct()
+        touched = new.select(ARRIVAL_DAY, "batch_start").distinct()
         if touched.isEmpty():
             return
-        rows = self.accepted(batch_id).join(touched, "batch_start", "left_semi")
+        rows = self.accepted(batch_id).join(touched, [ARRIVAL_DAY, "batch_start"], "left_semi")
         for name, build in self.builders.items():
             build(rows).write.mode("overwrite").parquet(_batch_path(self.interval_root(name), batch_id))
             self.keyed_table(name, batch_id).write.mode("overwrite").parquet(

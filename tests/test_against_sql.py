@@ -48,8 +48,8 @@ CASES = {
     "micro_batch_duration_stats_all_cities": (
         feed.micro_batch_duration_stats_all_cities, feed_sql.MICRO_BATCH_DURATION_STATS_ALL_CITIES),
     "micro_batch_poi_stats": (feed.micro_batch_poi_stats, feed_sql.MICRO_BATCH_POI_STATS),
-    "micro_batch_poi_stats_reference_variance": (
-        feed.micro_batch_poi_stats_reference_variance, feed_sql.MICRO_BATCH_POI_STATS_REFERENCE_VARIANCE),
+    "micro_batch_poi_stats_truncated_mean_variance": (
+        feed.micro_batch_poi_stats_truncated_mean_variance, feed_sql.MICRO_BATCH_POI_STATS_TRUNCATED_MEAN_VARIANCE),
     "render_summary_bounds": (feed.render_summary_bounds, feed_sql.RENDER_SUMMARY_BOUNDS),
     "daily_top_cities": (daily.daily_top_cities, feed_sql.DAILY_TOP_CITIES),
     "daily_duration_stats": (daily.daily_duration_stats, feed_sql.DAILY_DURATION_STATS),
