@@ -97,14 +97,29 @@ def category_index(rows: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
 
     Ties go to the smaller value in code-point order, as Spark's
     ``StringIndexer`` orders them.  The counts are aggregated map-side before
-    the shuffle; the ranking window then sees one row per distinct value,
-    which is bounded by the values' domain, not by the rows.
+    the shuffle.  The rank is then built in three levels so that no window
+    holds all values of a column (streets number in the millions): the
+    values with a higher count come first (a running sum over the distinct
+    counts, which are few); among equal counts, whole buckets of values with
+    a smaller first character come next (a running sum over bucket sizes);
+    the window that ranks single values is partitioned by feature, count and
+    first character.
     """
     counts = category_values(rows, columns).groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("feature").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.select(
-        "feature", "value", "n", (F.row_number().over(order) - 1).cast("int").alias("category_index"))
+        F.count(F.lit(1)).alias("n")).withColumn("_first", F.substring("value", 1, 1))
+    levels = counts.groupBy("feature", "n").agg(F.count(F.lit(1)).alias("_level_size"))
+    higher = Window.partitionBy("feature").orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select("feature", "n", F.coalesce(F.sum("_level_size").over(higher), F.lit(0))
+                           .alias("_above_level"))
+    buckets = counts.groupBy("feature", "n", "_first").agg(F.count(F.lit(1)).alias("_bucket_size"))
+    smaller = Window.partitionBy("feature", "n").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select("feature", "n", "_first", F.coalesce(F.sum("_bucket_size").over(smaller), F.lit(0))
+                             .alias("_before_bucket"))
+    within = Window.partitionBy("feature", "n", "_first").orderBy(F.col("value").asc())
+    ranked = counts.select("feature", "value", "n", "_first", (F.row_number().over(within) - 1).alias("_in_bucket"))
+    index = F.col("_above_level") + F.col("_before_bucket") + F.col("_in_bucket")
+    return (ranked.join(levels, ["feature", "n"]).join(buckets, ["feature", "n", "_first"])
+            .select("feature", "value", "n", index.cast("int").alias("category_index")))
 
 
 def apply_category_index(rows: DataFrame, index: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
