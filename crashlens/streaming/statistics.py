@@ -14,7 +14,9 @@ Layout under the job's folder::
                                 summary rows of the arrival intervals the
                                 micro-batch touched, over all their records
     tables/<table>/batch_id=<id>/
-                                the whole keyed table after the micro-batch
+                                the rows of the keyed table the micro-batch
+                                changed, and tombstones for keys it removed;
+                                ``batch_id=-1`` holds the earlier table
     checkpoint/                 the stream's offsets and commits
 
 A 30-second arrival interval may be spread over several micro-batches (or
@@ -23,7 +25,8 @@ interval it touches from every accepted record of that interval so far, and
 the keyed table is re-derived from the earlier table and the latest row of
 every interval.  The final tables therefore equal the batch statement of
 the same upserts (``crashlens.plans.tables``) whatever the micro-batch
-boundaries are.
+boundaries are.  Only the difference to the previous version is stored, so
+the folders grow with the changes, not with the table times the batches.
 """
 
 from __future__ import annotations
@@ -44,6 +47,8 @@ from crashlens.sources import feed as feed_source
 BY_INTERVAL = ("batch_start",)
 DEFAULT_CITY = "Cincinnati"
 INITIAL_BATCH = -1
+# Marks a tombstone in a table delta: the key left the table in that micro-batch.
+DELETED = "_deleted"
 # The stores of records are partitioned by the UTC day of arrival; copies of a
 # record share its arrival time, so de-duplication reads only those days.
 ARRIVAL_DAY = "arrival_day"
@@ -75,15 +80,6 @@ def _upto(df: DataFrame | None, batch_id: int, before: bool = False) -> DataFram
     return df.where(F.col("batch_id") < batch_id if before else F.col("batch_id") <= batch_id)
 
 
-def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The folder of the highest batch id under ``root``, without the id."""
-    versions = _read(spark, root)
-    if versions is None:
-        return None
-    latest = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(latest, "batch_id", "left_semi").drop("batch_id")
-
-
 class FeedStore:
     """The folders one job writes, and the steps of one micro-batch."""
 
@@ -176,10 +172,12 @@ class StatisticsJob(FeedStore):
             if earlier is None:
                 earlier = self.spark.createDataFrame([], schema)
             earlier = earlier.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-            earlier.write.mode("overwrite").parquet(_batch_path(self.table_root(name), INITIAL_BATCH))
+            earlier.withColumn(DELETED, F.lit(False)).write.mode("overwrite").parquet(
+                _batch_path(self.table_root(name), INITIAL_BATCH))
 
     def initial_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(_batch_path(self.table_root(name), INITIAL_BATCH)).drop("batch_id")
+        initial = self.spark.read.parquet(_batch_path(self.table_root(name), INITIAL_BATCH))
+        return initial.select(*SUMMARY_TABLES[name].fieldNames())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: store records, then re-derive the touched intervals and tables."""
@@ -191,22 +189,37 @@ class StatisticsJob(FeedStore):
         rows = self.accepted(batch_id).join(touched, [ARRIVAL_DAY, "batch_start"], "left_semi")
         for name, build in self.builders.items():
             build(rows).write.mode("overwrite").parquet(_batch_path(self.interval_root(name), batch_id))
-            self.keyed_table(name, batch_id).write.mode("overwrite").parquet(
+            self.table_delta(name, batch_id).write.mode("overwrite").parquet(
                 _batch_path(self.table_root(name), batch_id))
             if self.sink_format is not None:
                 self.publish_changes(name, batch_id)
 
-    def changed_rows(self, name: str, batch_id: int) -> DataFrame:
-        """Rows of the table version ``batch_id`` that the previous version lacks.
+    def table_delta(self, name: str, batch_id: int) -> DataFrame:
+        """The re-derived table against the version before ``batch_id``.
 
-        Rows are never deleted, so these are exactly the upserts a keyed store
-        needs; a re-run micro-batch gives the same rows again.
+        Changed and new rows, plus a tombstone for each key that left the
+        table (a key an interval wrote before its start date moved).  The
+        previous version comes from micro-batches before ``batch_id`` only,
+        so a re-run gives the same delta.
         """
-        versions = self.spark.read.parquet(self.table_root(name))
-        current = versions.where(F.col("batch_id") == batch_id).drop("batch_id")
-        earlier = versions.where(F.col("batch_id") < batch_id)
-        previous = earlier.join(earlier.agg(F.max("batch_id").alias("batch_id")), "batch_id", "left_semi")
-        return current.exceptAll(previous.drop("batch_id"))
+        columns = SUMMARY_TABLES[name].fieldNames()
+        others = [c for c in columns if c != "start_date"]
+        current = self.keyed_table(name, batch_id).select(
+            "start_date", F.struct(*others).alias("_now"))
+        previous = self.table_as_of(name, batch_id - 1).select(
+            "start_date", F.struct(*others).alias("_before"))
+        # One full outer join on the key; NULL-safe equality keeps unchanged
+        # rows (NULLs included) out of the delta.
+        both = current.join(previous, "start_date", "full_outer")
+        row = F.coalesce(F.col("_now"), F.col("_before"))
+        delta = both.where(~F.col("_now").eqNullSafe(F.col("_before"))).select(
+            "start_date", *[row[c].alias(c) for c in others], F.col("_now").isNull().alias(DELETED))
+        return delta
+
+    def changed_rows(self, name: str, batch_id: int) -> DataFrame:
+        """Rows the micro-batch ``batch_id`` changed or added: the upserts a keyed store needs."""
+        delta = self.spark.read.parquet(_batch_path(self.table_root(name), batch_id))
+        return delta.where(~F.col(DELETED)).select(*SUMMARY_TABLES[name].fieldNames())
 
     def publish_changes(self, name: str, batch_id: int) -> None:
         (self.changed_rows(name, batch_id).write.format(self.sink_format)
@@ -224,9 +237,24 @@ class StatisticsJob(FeedStore):
         columns = SUMMARY_TABLES[name].fieldNames()
         return upsert_latest(self.initial_table(name), self.interval_rows(name, batch_id), columns)
 
+    def table_as_of(self, name: str, batch_id: int | None = None) -> DataFrame:
+        """The keyed table after micro-batch ``batch_id`` (the last by default).
+
+        Per key, the entry of the latest delta wins; a tombstone removes it.
+        """
+        deltas = self.spark.read.parquet(self.table_root(name))
+        if batch_id is not None:
+            deltas = deltas.where(F.col("batch_id") <= batch_id)
+        columns = SUMMARY_TABLES[name].fieldNames()
+        others = [c for c in columns if c != "start_date"]
+        best = deltas.groupBy("start_date").agg(
+            F.max_by(F.struct(*others, DELETED), F.col("batch_id")).alias("_row"))
+        return best.where(~F.col(f"_row.{DELETED}")).select(
+            "start_date", *[F.col(f"_row.{c}").alias(c) for c in others])
+
     def table(self, name: str) -> DataFrame:
         """The keyed table as the last completed micro-batch left it."""
-        return read_latest_version(self.spark, self.table_root(name))
+        return self.table_as_of(name)
 
     def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Start the stream over ``feed`` (a streaming DataFrame in the feed shape)."""
