@@ -17,17 +17,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their written tables and streaming checkpoints under it, so that
-    every executor can read them and a lost executor loses nothing.  Only a
-    local session without the setting gets a fresh local folder.
+    every executor can read them and a lost executor loses nothing.  A local
+    session without any checkpoint folder gets a fresh local one, once.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if root is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="crashlens-")
-    spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
