@@ -174,14 +174,20 @@ class SecretField:
 
 
 def labelled_chains(text: str) -> Iterator[tuple[Chain, list[int]]]:
-    """Chains of a text with the tags that the patterns give them."""
+    """Chains of a text with the tags that the patterns give them.
+
+    A possible secret outside every pattern may be one all the same; it has no
+    known tag, so its chain is left out.
+    """
     secrets = pattern_spans(text)
     for chain in chains(text, LONG):
-        tags = []
+        tags, known = [], True
         for (start, end), possible in zip(chain.spans, chain.possible):
             inside = possible and any(a <= start and end <= b for a, _, b in secrets)
+            known &= inside or not POSSIBLE.match(text, start, end)
             tags.append(OUTSIDE if not inside else INSIDE if tags and tags[-1] != OUTSIDE else BEGIN)
-        yield chain, tags
+        if known:
+            yield chain, tags
 
 
 def train(docs: DataFrame, text_col: str = "text", max_texts: int = TRAINING_TEXTS) -> SecretField:
