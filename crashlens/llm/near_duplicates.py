@@ -123,7 +123,9 @@ def _rare_first(docs: DataFrame, kept: DataFrame) -> DataFrame:
             .withColumn("lookups", F.expr(f"size(shared) - (n * {SIMILARITY_PCT} + 99) div 100 + 1"))
             .where("lookups > 0")
             .select("id", "n", "lookups", F.col("shared.shingle").alias("shingles"),
-                    F.expr("lookups * (lookups + 1) div 2").alias("pair_cost"),
+                    # A list is as long as its shingle is frequent; that of a pair is taken to be half as long as its rarer one's.
+                    F.expr("aggregate(slice(shared, 1, cast(lookups as int)), named_struct('sum', 0L, 'left', lookups), (s, x) -> "
+                           "named_struct('sum', s.sum + s.left * x.df, 'left', s.left - 1), s -> s.sum / 2)").alias("pair_cost"),
                     F.expr("aggregate(slice(shared, 1, cast(lookups as int)), 0L, (s, x) -> s + x.df)").alias("scan_cost")))
 
 
@@ -139,14 +141,19 @@ def _largest_small_set(sets: DataFrame) -> int:
 
 
 def _buckets(sets: DataFrame, boundary: int) -> DataFrame:
-    """(bucket, id, n, large): inverted lists of rare shingles, and pairs of them for small sets."""
+    """Inverted lists of rare shingles, and of pairs of them for small sets.
+
+    Rows are (bucket, id, n, large, left); ``large`` is NULL in lists of pairs,
+    and ``left`` counts the set's shared shingles from the bucket's first one on.
+    """
     rare = F.expr("slice(shingles, 1, cast(lookups as int))")
     rare_and_next = F.expr("slice(shingles, 1, cast(lookups as int) + 1)")
-    large = F.col("n") > boundary
-    lists = sets.select("id", "n", large.alias("large"), F.explode(rare).alias("bucket"))
-    pairs = (sets.where(~large).select("id", "n", F.posexplode(rare_and_next).alias("at", "one"), rare_and_next.alias("all"))
-             .select("id", "n", F.lit(None).cast("boolean").alias("large"),
-                     F.explode(F.transform(F.expr("slice(all, at + 2, size(all))"), lambda x: F.xxhash64("one", x))).alias("bucket")))
+    large, left = F.col("n") > boundary, (F.size("shingles") - F.col("at")).alias("left")
+    lists = (sets.select("id", "n", "shingles", F.posexplode(rare).alias("at", "bucket"))
+             .select("bucket", "id", "n", large.alias("large"), left))
+    pairs = (sets.where(~large).select("id", "n", "shingles", F.posexplode(rare_and_next).alias("at", "one"), rare_and_next.alias("all"))
+             .select(F.explode(F.transform(F.expr("slice(all, at + 2, size(all))"), lambda x: F.xxhash64("one", x))).alias("bucket"),
+                     "id", "n", F.lit(None).cast("boolean").alias("large"), left))
     return lists.unionByName(pairs)
 
 
@@ -175,10 +182,12 @@ def _between_components(buckets: DataFrame, found: DataFrame) -> DataFrame:
     """Pair the members of a bucket that are not yet in one component.
 
     The largest component of a bucket stands on one side only: its members
-    are compared with the others, never with each other.
+    are compared with the others, never with each other.  If a bucket is the
+    first that two sets share, they have at most ``left`` shingles in common;
+    where that is too few, the pair is left to an earlier bucket or has no link.
     """
     members = written(buckets.join(found, buckets.id == found.node, "left")
-                      .select("bucket", "id", "n", "large", F.coalesce("component", "id").alias("component")), "members")
+                      .select("bucket", "id", "n", "large", "left", F.coalesce("component", "id").alias("component")), "members")
     mixed = members.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.max(F.coalesce("large", F.lit(True))).alias("useful")).where("low != high and useful").select("bucket")
@@ -188,9 +197,11 @@ def _between_components(buckets: DataFrame, found: DataFrame) -> DataFrame:
             .select("bucket", F.col("main.component").alias("main")))
     members = members.join(main, "bucket")
     others = members.where("component != main").select(
-        "bucket", F.col("id").alias("b"), F.col("n").alias("m"), F.col("large").alias("b_large"), F.col("component").alias("b_component"))
+        "bucket", F.col("id").alias("b"), F.col("n").alias("m"), F.col("left").alias("b_left"), F.col("large").alias("b_large"),
+        F.col("component").alias("b_component"))
+    enough = F.least("left", "b_left") * (100 + SIMILARITY_PCT) >= SIMILARITY_PCT * (F.col("n") + F.col("m"))
     return (members.join(others, "bucket")
-            .where((F.col("component") != F.col("b_component")) & _similar_size("n", "m")
+            .where((F.col("component") != F.col("b_component")) & enough & _similar_size("n", "m")
                    & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("b")))
                    & F.coalesce(F.col("large") | F.col("b_large"), F.lit(True)))
             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
