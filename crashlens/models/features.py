@@ -41,15 +41,25 @@ INDEX_COLUMN = {
 }
 
 
-def feature_rows(raw: DataFrame) -> DataFrame:
-    """``id`` and the 15 model columns of raw text rows, numbers parsed."""
+def feature_rows(raw: DataFrame, *keep: str) -> DataFrame:
+    """``id``, the 15 model columns of raw text rows with numbers parsed, and the columns in ``keep``."""
     cols = []
     for c in FEATURE_COLUMNS:
         if c in FEATURE_NUMERIC:
             cols.append(decimal_or_null(F.col(c)).alias(c))
         else:
             cols.append(null_if_empty(F.col(c)).alias(c))
-    return raw.select("id", *cols)
+    return raw.select("id", *cols, *keep)
+
+
+def row_place() -> Column:
+    """Names a row by its file and position there, however the file is split into partitions."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
+def seeded_draw(purpose: str, seed: int) -> Column:
+    """A number in [0, 1) per row, fixed by its ``place``, the seed and what it is drawn for."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), F.lit(seed), "place"), 11) / F.lit(float(2**53))
 
 
 def is_filled(c: str, numeric: bool) -> Column:
@@ -71,19 +81,18 @@ def scorable(rows: DataFrame) -> DataFrame:
 
 
 def sample_rows(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row kept independently with probability ``fraction``, by its ``place``."""
+    return rows.where(seeded_draw("sample", seed) < fraction)
 
 
 def with_split(rows: DataFrame, train_weight: float = TRAIN_WEIGHT, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``train`` with probability ``train_weight``, else ``test``.
 
-    One seeded uniform draw per row in a single pass; the draw depends on the
-    row's partition and position, so split a stored table, not a plan whose
-    partitioning can change between reads.
+    The draw depends on the row's ``place`` and not on partitions, and is
+    independent of the draw that sampled the row.
     """
     return rows.withColumn(
-        "split", F.when(F.rand(seed) < F.lit(train_weight), F.lit("train")).otherwise(F.lit("test")))
+        "split", F.when(seeded_draw("split", seed) < train_weight, F.lit("train")).otherwise(F.lit("test")))
 
 
 def category_values(rows: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:

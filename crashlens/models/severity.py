@@ -52,11 +52,11 @@ def training_rows(spark: SparkSession, complete_rows: DataFrame, fraction: float
                   seed: int = features.SEED) -> DataFrame:
     """The sampled, split rows, written once and read back.
 
-    Writing cuts the lineage: the random draws are made once, and a lost
-    executor re-reads the table instead of re-drawing.
+    ``complete_rows`` carry their ``place`` in the export.  Writing cuts the
+    lineage: the passes of a fit read the few sampled rows only.
     """
     path = new_work_dir(spark, "training-rows")
-    split = features.with_split(features.sample_rows(complete_rows, fraction, seed), seed=seed)
+    split = features.with_split(features.sample_rows(complete_rows, fraction, seed), seed=seed).drop("place")
     split.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

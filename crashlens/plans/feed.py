@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.functions.columns import format_timestamp
 from crashlens.operators import summaries
-from crashlens.session import pin_utc, table_path
+from crashlens.session import pin_utc, stored, table_path
 from crashlens.sources import feed as feed_source
 
 BY_BATCH = ("batch_start",)
@@ -45,8 +45,8 @@ def decode_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct records the statistics cannot use, with the first reason."""
-    return feed_source.rejected_records(classified_records(spark, data_dir))
+    """Write the distinct records the statistics cannot use to a quarantine table, with the first reason."""
+    return stored(feed_source.rejected_records(classified_records(spark, data_dir)), "quarantine")
 
 
 def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:

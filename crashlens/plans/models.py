@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from crashlens.models import features, severity
 from crashlens.plans.feed import distinct_records
 from crashlens.plans.quality import raw_accidents
+from crashlens.schema import INDEXED_FEATURES
+from crashlens.session import stored
 from crashlens.sources import feed as feed_source
 
 # Models saved by this process, per data folder and kind, so that scoring
@@ -30,16 +32,22 @@ def complete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.complete(feature_rows(spark, data_dir))
 
 
+def placed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete feature rows with their ``place`` in the export, from which seeded draws are made."""
+    placed = raw_accidents(spark, data_dir).withColumn("place", features.row_place())
+    return features.complete(features.feature_rows(placed, "place"))
+
+
 def sample_training_rows(spark: SparkSession, data_dir: str, fraction: float = features.SAMPLE_FRACTION,
                          seed: int = features.SEED) -> DataFrame:
     """The seeded Bernoulli sample of complete rows that training starts from."""
-    return features.sample_rows(complete_feature_rows(spark, data_dir), fraction, seed)
+    return features.sample_rows(placed_rows(spark, data_dir), fraction, seed).drop("place")
 
 
 def split_train_test(spark: SparkSession, data_dir: str, train_weight: float = features.TRAIN_WEIGHT,
                      seed: int = features.SEED) -> DataFrame:
     """Complete rows, each marked ``train`` or ``test`` by a seeded draw."""
-    return features.with_split(complete_feature_rows(spark, data_dir), train_weight, seed)
+    return features.with_split(placed_rows(spark, data_dir), train_weight, seed).drop("place")
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def index_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values the export never holds get the extra index of their column.
     """
-    fitted = features.category_index(complete_feature_rows(spark, data_dir))
+    fitted = stored(features.category_index(complete_feature_rows(spark, data_dir)), "category-index")
     records = features.scorable(feed_source.decode_feature_records(distinct_records(spark, data_dir)))
     indexed = features.apply_category_index(records, fitted)
     return indexed.select("topic_partition", "record_offset",
@@ -62,7 +70,8 @@ def index_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, severity, features``: the forest's 12 numbers for each complete row."""
     rows = complete_feature_rows(spark, data_dir)
-    return features.assemble(features.apply_category_index(rows, features.category_index(rows)))
+    fitted = stored(features.category_index(rows, INDEXED_FEATURES), "category-index")
+    return features.assemble(features.apply_category_index(rows, fitted, INDEXED_FEATURES))
 
 
 def tokenize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +91,7 @@ def description_term_counts(spark: SparkSession, data_dir: str,
 
 
 def train_model(spark: SparkSession, data_dir: str, kind: str, path: str | None = None) -> severity.TrainingRun:
-    run = severity.train(spark, kind, complete_feature_rows(spark, data_dir), path)
+    run = severity.train(spark, kind, placed_rows(spark, data_dir), path)
     _saved[(data_dir, kind)] = run.path
     return run
 

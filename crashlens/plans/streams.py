@@ -28,14 +28,12 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
 
 
 def stored_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's ``accident_feed.parquet`` file as a stream.
+    """The data folder's ``accident_feed.parquet`` as a stream, be it one file or a folder of part files.
 
-    A file stream reads a folder; the glob filter picks the feed's file out
-    of the data folder.
+    A plain path must be a folder to be streamed; a glob pattern may match either.
     """
     pin_utc(spark)
-    return feed_source.read_feed_stream(spark, "parquet", data_dir.rstrip("/"),
-                                        pathGlobFilter="accident_feed.parquet")
+    return feed_source.read_feed_stream(spark, "parquet", data_dir.rstrip("/") + "/accident_feed.parque[t]")
 
 
 def run_statistics(spark: SparkSession, feed: DataFrame, work_dir: str, earlier_dir: str | None,
@@ -81,9 +79,10 @@ def stream_score_text(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def publish_accident_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export row as the keyless CSV line the producer sends to the topic.
+    """Publish each export row as a keyless CSV line to a text folder; return the lines written.
 
-    ``crashlens.sources.feed.publish_records`` writes these lines to Kafka or
-    to a text folder.
+    ``crashlens.sources.feed.publish_records`` writes the same lines to Kafka.
     """
-    return feed_source.record_lines(raw_accidents(spark, data_dir))
+    path = new_work_dir(spark, "accidents-topic")
+    feed_source.publish_records(feed_source.record_lines(raw_accidents(spark, data_dir)), "text", path)
+    return spark.read.text(path)

@@ -16,7 +16,7 @@ from crashlens.operators import event_time
 from crashlens.operators.upsert import upsert_latest
 from crashlens.plans import feed
 from crashlens.schema import SUMMARY_TABLES
-from crashlens.session import pin_utc, table_path
+from crashlens.session import pin_utc, stored, table_path
 
 TOP_CITIES = "cities_with_most_accidents"
 DURATIONS = "duration_statistic"
@@ -36,7 +36,7 @@ def earlier_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, data_dir: str, name: str, interval_rows: DataFrame) -> DataFrame:
     columns = SUMMARY_TABLES[name].fieldNames()
-    return upsert_latest(earlier_table(spark, data_dir, name), interval_rows, columns)
+    return stored(upsert_latest(earlier_table(spark, data_dir, name), interval_rows, columns), name)
 
 
 def upsert_top_cities_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -35,6 +35,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/crashlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of its own and return what was written.
+
+    Later jobs read the small table instead of computing it again, and Spark
+    knows its size when it plans their joins.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies in a data folder: ``<dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
