@@ -52,10 +52,13 @@ def training_rows(spark: SparkSession, complete_rows: DataFrame, fraction: float
                   seed: int = features.SEED) -> DataFrame:
     """The sampled, split rows, written once and read back.
 
-    ``complete_rows`` carry their ``place`` in the export.  Writing cuts the
-    lineage: the passes of a fit read the few sampled rows only.
+    ``complete_rows`` carry their ``place`` in the export; without it, equal
+    rows are drawn together.  Writing cuts the lineage: the passes of a fit
+    read the few sampled rows only.
     """
     path = new_work_dir(spark, "training-rows")
+    if "place" not in complete_rows.columns:
+        complete_rows = complete_rows.withColumn("place", F.xxhash64(*complete_rows.columns))
     split = features.with_split(features.sample_rows(complete_rows, fraction, seed), seed=seed).drop("place")
     split.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
