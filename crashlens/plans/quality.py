@@ -33,6 +33,14 @@ def load_accidents(spark: SparkSession, data_dir: str, target: str | None = None
     return spark.read.parquet(target)
 
 
+def import_accident_csv(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Type the comma-separated export at ``path``, a file or a folder, and write the typed table."""
+    pin_utc(spark)
+    target = target or new_work_dir(spark, "imported-accidents")
+    write_accident_table(type_accidents(read_accident_export(spark, path, "csv")), target)
+    return spark.read.parquet(target)
+
+
 def invalid_accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows every period-filtered report leaves out for a missing or unreadable time."""
     return quality.invalid_time_rows(raw_accidents(spark, data_dir))

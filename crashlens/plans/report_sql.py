@@ -107,3 +107,26 @@ STREET_WEATHER_TOP = _period(f"{_STREETS} ORDER BY n DESC, street ASC NULLS LAST
 STREET_WEATHER_BOTTOM = _period(
     f"SELECT * FROM ({_STREETS}) WHERE n > 10 ORDER BY n ASC, street ASC NULLS LAST LIMIT 10"
 )
+
+# Accidents open at once: a running sum over starts (+1) and ends (-1) of each city.
+PEAK_OPEN_ACCIDENTS = f"""
+WITH spans AS (SELECT DISTINCT id, state, city, start_time, end_time FROM ({TYPED_ACCIDENTS}) WHERE end_time > start_time),
+events AS (SELECT state, city, start_time AS t, 1 AS d FROM spans UNION ALL SELECT state, city, end_time, -1 FROM spans),
+moments AS (SELECT state, city, t, sum(d) AS d FROM events GROUP BY ALL),
+running AS (SELECT state, city, t, sum(d) OVER (PARTITION BY state, city ORDER BY t) AS n FROM moments)
+SELECT state, city, n::BIGINT AS n_open, t AS peak_start FROM running
+QUALIFY row_number() OVER (PARTITION BY state, city ORDER BY n DESC, t) = 1
+"""
+
+# Pairs of accidents at most two hours and two miles apart, compared one by one.
+SECONDARY_ACCIDENTS = f"""
+WITH a AS (SELECT DISTINCT id, start_time, start_lat, start_lng FROM ({TYPED_ACCIDENTS})
+           WHERE id IS NOT NULL AND start_time IS NOT NULL AND start_lat BETWEEN -90 AND 90 AND start_lng BETWEEN -180 AND 180),
+pairs AS (
+  SELECT b.*, a.id AS a_id, a.start_time AS a_time
+  FROM a JOIN a AS b ON a.start_time < b.start_time AND b.start_time <= a.start_time + INTERVAL 2 HOUR AND a.id <> b.id
+  WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.start_lat - a.start_lat) / 2), 2)
+        + cos(radians(a.start_lat)) * cos(radians(b.start_lat)) * pow(sin(radians(b.start_lng - a.start_lng) / 2), 2)))) <= 3.218688)
+SELECT id, start_time, start_lat, start_lng, count(DISTINCT a_id) AS n_primary, first(a_id ORDER BY a_time DESC, a_id) AS primary_id
+FROM pairs GROUP BY id, start_time, start_lat, start_lng
+"""

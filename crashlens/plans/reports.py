@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.operators import reports
+from crashlens.operators import overlap, reports
 from crashlens.operators.filters import DEFAULT_END, DEFAULT_START, within_period
 from crashlens.session import pin_utc, table_path
 from crashlens.sources.accidents import load_accidents
@@ -72,6 +72,16 @@ def street_weather_bottom(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.street_weather_bottom(typed_accidents(spark, data_dir))
 
 
+def peak_open_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the most accidents open at the same time and when that first happened."""
+    return overlap.peak_open(typed_accidents(spark, data_dir))
+
+
+def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents within two hours and two miles of an earlier one, with the one they probably resulted from."""
+    return overlap.secondary(typed_accidents(spark, data_dir))
+
+
 def accident_reports(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                      state: str = "CA", city: str = "Los Angeles") -> DataFrame:
     """The whole report job: scan the export once, produce all ten reports.

@@ -8,14 +8,15 @@ check of the live job (see ``crashlens.streaming.statistics``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from crashlens.operators import event_time
 from crashlens.operators.upsert import upsert_latest
 from crashlens.plans import feed
-from crashlens.schema import SUMMARY_TABLES
+from crashlens.plans.reports import typed_accidents
+from crashlens.schema import ACCIDENT_COLUMNS, SUMMARY_TABLES
 from crashlens.session import pin_utc, stored, table_path
 
 TOP_CITIES = "cities_with_most_accidents"
@@ -54,6 +55,18 @@ def upsert_poi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert(spark, data_dir, POI, feed.micro_batch_poi_stats(spark, data_dir))
 
 
+def refresh_accident_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the accident table with every accident the feed has news of replaced by its latest record.
+
+    A record replaces all stored rows of its id; other stored rows stay as they are.
+    """
+    latest_first = Window.partitionBy("id").orderBy(F.desc("arrival_time"), F.desc("topic_partition"), F.desc("record_offset"))
+    records = feed.accepted_with_interval(spark, data_dir).where("id is not null")
+    latest = records.withColumn("newest", F.row_number().over(latest_first)).where("newest = 1").select(*ACCIDENT_COLUMNS)
+    unchanged = typed_accidents(spark, data_dir).join(latest.select("id"), "id", "left_anti").select(*ACCIDENT_COLUMNS)
+    return stored(unchanged.unionByName(latest), "refreshed-accidents")
+
+
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_time.with_lateness(feed.accepted_with_interval(spark, data_dir))
 

@@ -12,6 +12,7 @@ from crashlens.plans.feed_sql import (
     MICRO_BATCH_POI_STATS,
     MICRO_BATCH_TOP_CITIES,
 )
+from crashlens.plans.report_sql import TYPED_ACCIDENTS
 from crashlens.schema import ACCIDENT_COLUMNS, SUMMARY_TABLES
 
 
@@ -75,3 +76,14 @@ INGEST_ACCIDENT_FEED = CLASSIFIED + f"""
 SELECT topic_partition, record_offset, arrival_time, {", ".join(ACCIDENT_COLUMNS)}, duration_ms
 FROM accepted
 """
+
+# Stored accidents without news, and the latest accepted record of every other id.
+REFRESH_ACCIDENT_TABLE = CLASSIFIED + f"""
+, latest AS (
+  SELECT {", ".join(ACCIDENT_COLUMNS)} FROM accepted WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_time DESC, topic_partition DESC, record_offset DESC) = 1
+)
+SELECT * FROM latest
+UNION ALL
+SELECT * FROM ({TYPED_ACCIDENTS}) AS stored_rows WHERE NOT EXISTS (FROM latest WHERE latest.id = stored_rows.id)
+"""

@@ -36,6 +36,9 @@ CASES = {
     "weather_condition_counts": (reports.weather_condition_counts, report_sql.WEATHER_CONDITION_COUNTS),
     "street_weather_top": (reports.street_weather_top, report_sql.STREET_WEATHER_TOP),
     "street_weather_bottom": (reports.street_weather_bottom, report_sql.STREET_WEATHER_BOTTOM),
+    "peak_open_accidents": (reports.peak_open_accidents, report_sql.PEAK_OPEN_ACCIDENTS),
+    "secondary_accidents": (reports.secondary_accidents, report_sql.SECONDARY_ACCIDENTS),
+    "refresh_accident_table": (tables.refresh_accident_table, tables_sql.REFRESH_ACCIDENT_TABLE),
     "deduplicate_feed_records": (feed.deduplicate_feed_records, feed_sql.DEDUPLICATE_FEED_RECORDS),
     "decode_feed_records": (feed.decode_feed_records, feed_sql.DECODE_FEED_RECORDS),
     "reject_malformed_records": (feed.reject_malformed_records, feed_sql.REJECT_MALFORMED_RECORDS),
