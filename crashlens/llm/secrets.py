@@ -37,6 +37,9 @@ MIN_TOKEN = 16
 #: At most so many texts train the field, and it reads at most so many tokens around a possible secret.
 TRAINING_TEXTS = 2_000
 CONTEXT = 4
+#: A text gives at most so many stretches to the training, spread over its length, each of at most so many characters.
+TRAINING_STRETCHES = 50
+STRETCH = 1_000
 FEATURES = 1 << 12
 BEGIN, INSIDE, OUTSIDE = range(3)
 
@@ -195,9 +198,10 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = TRAINING_TEX
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text in batch["text"]:
-                near = [text[max(m.start() - 200, 0):m.end() + 200] for m in POSSIBLE.finditer(text)]
-                if near:
-                    yield pd.DataFrame({"text": ["\n\n".join(near)]})
+                places = [m.start() for m in POSSIBLE.finditer(text)]
+                if places:
+                    chosen = places[::-(-len(places) // TRAINING_STRETCHES)]
+                    yield pd.DataFrame({"text": ["\n\n".join(text[max(at - 200, 0):at - 200 + STRETCH] for at in chosen)]})
 
     sample = docs.select(F.col(text_col).alias("text")).where("text is not null").mapInPandas(examples, "text string").limit(max_texts)
     return SecretField().fit([pair for row in sample.collect() for pair in labelled_chains(row.text)][:4 * max_texts])
