@@ -35,6 +35,7 @@ END_OF_DOCUMENT = 1
 SENTENCE_PENALTY, TRUNCATION_PENALTY = 8, 64
 STRETCH_TOKENS = 1 << 19
 REMEMBERED_WORDS = 800_000
+ENCODED_AT_ONCE = 1_000
 GROUP_CHARACTERS = 1_000_000
 
 
@@ -53,8 +54,10 @@ class WordTokenizer:
 
     def _learn(self, words: Iterable[str]) -> None:
         new = [w for w in set(words) if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in encoded)))
+        for at in range(0, len(new), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+            some = new[at:at + ENCODED_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, (np.array(e.ids, np.uint32).tobytes() for e in encoded)))
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         group, size = [], 0
