@@ -55,15 +55,15 @@ def ingest_accident_feed(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Stream the feed into a typed accident table and a quarantine; return the table."""
     job = IngestJob(spark, work_dir or new_work_dir(spark, "ingest"))
     run_to_end(job.start(stored_feed_stream(spark, data_dir), UNTIL_DONE))
-    return job.table()
+    return job.records()
 
 
 def _stream_score(spark: SparkSession, data_dir: str, kind: str, model_path: str | None,
                   work_dir: str | None) -> DataFrame:
     path = model_path or models.saved_model_path(spark, data_dir, kind)
-    job = ScoringJob(spark, path, work_dir or new_work_dir(spark, f"scoring-{kind}"))
+    job = ScoringJob(spark, {"prediction": path}, work_dir or new_work_dir(spark, f"scoring-{kind}"))
     run_to_end(job.start(stored_feed_stream(spark, data_dir), UNTIL_DONE))
-    return job.predictions()
+    return job.predictions().drop("arrival_time")
 
 
 def stream_score_forest(spark: SparkSession, data_dir: str, model_path: str | None = None,

@@ -188,15 +188,15 @@ def feature_columns_from_fields() -> list[Column]:
     return out
 
 
-def decode_feature_records(feed: DataFrame) -> DataFrame:
-    """Records with 47 fields as feature rows: key, ``id`` and the 15 columns.
+def decode_feature_records(feed: DataFrame, *keep: str) -> DataFrame:
+    """Records with 47 fields as feature rows: key, feed columns in ``keep``, ``id`` and the 15 columns.
 
     Times are neither parsed nor checked, so scoring keeps records that the
     statistics reject for their times.
     """
-    fields = with_fields(feed, tuple(FEED_KEY))
+    fields = with_fields(feed, (*FEED_KEY, *keep))
     return fields.where(F.col("_field_count_ok")).select(
-        *FEED_KEY, null_if_empty(F.col("id")).alias("id"), *feature_columns_from_fields())
+        *FEED_KEY, *keep, null_if_empty(F.col("id")).alias("id"), *feature_columns_from_fields())
 
 
 def record_lines(accidents: DataFrame) -> DataFrame:

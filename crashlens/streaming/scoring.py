@@ -1,10 +1,8 @@
-"""Score the accident feed as a stream with a saved severity model.
+"""Score the accident feed as a stream with saved severity models.
 
-The model is loaded once, when the stream starts, and applied in
-``foreachBatch``: each micro-batch's scorable feature rows are scored and
-written to ``predictions/batch_id=<id>`` in overwrite mode, so a re-run
-micro-batch replaces its own rows.  A record already scored by an earlier
-micro-batch (a copy read again after a restart) is skipped.
+The models are loaded once, when the job is made, and applied in
+``foreachBatch``.  A micro-batch that runs again replaces its own predictions,
+and a record that an earlier micro-batch scored is skipped.
 """
 
 from __future__ import annotations
@@ -13,57 +11,49 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from crashlens.models import features, severity
-from crashlens.schema import FEED_KEY
+from crashlens.schema import FEED_KEY, FEED_SCHEMA
 from crashlens.sources import feed as feed_source
+from crashlens.streaming.store import BatchTable, days_of, with_arrival_day
 
-PREDICTION_COLUMNS = (*FEED_KEY, "id", "severity", "prediction")
 
+def score(models: dict[str, PipelineModel], feed: DataFrame) -> DataFrame:
+    """The scorable records of ``feed`` with one column of predictions per model.
 
-def scorable_records(feed: DataFrame) -> DataFrame:
-    """Feature rows of records with 47 fields and every feature but severity filled."""
-    return features.scorable(feed_source.decode_feature_records(feed))
-
-
-def score(model: PipelineModel, feed: DataFrame) -> DataFrame:
-    """``topic_partition, record_offset, id, severity, prediction`` of scorable records."""
-    return severity.predict(model, scorable_records(feed), keep=(*FEED_KEY, "id"))
+    A record is scorable if it has 47 fields and every feature but severity.
+    """
+    rows = features.scorable(feed_source.decode_feature_records(feed, "arrival_time"))
+    inputs = rows.columns
+    for column, model in models.items():
+        rows = model.transform(rows).select(*inputs, F.col("prediction").cast("int").alias(column))
+        inputs = rows.columns
+    return rows.select(*FEED_KEY, "arrival_time", "id", F.col("severity").cast("int").alias("severity"), *models)
 
 
 class ScoringJob:
-    """A stream that writes the predictions of one saved model per micro-batch."""
+    """A stream that writes the predictions of saved models per micro-batch."""
 
-    def __init__(self, spark: SparkSession, model_path: str, work_dir: str):
+    def __init__(self, spark: SparkSession, model_paths: dict[str, str], work_dir: str):
+        """``model_paths`` maps each column of predictions to its saved model."""
         self.spark = spark
-        self.model = severity.load(model_path)
+        self.models = {column: severity.load(path) for column, path in model_paths.items()}
         self.work_dir = work_dir.rstrip("/")
-        self.root = f"{self.work_dir}/predictions"
-        self.checkpoint = f"{self.work_dir}/checkpoint"
-
-    def _earlier(self, batch_id: int) -> DataFrame | None:
-        try:
-            stored = self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
-        return stored.where(F.col("batch_id") < batch_id)
+        self.scored = BatchTable(spark, f"{self.work_dir}/predictions")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = score(self.model, batch.dropDuplicates(list(FEED_KEY)))
-        earlier = self._earlier(batch_id)
-        if earlier is not None:
-            scored = scored.join(earlier.select(*FEED_KEY), list(FEED_KEY), "left_anti")
-        scored.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        records = with_arrival_day(feed_source.deduplicate_records(batch)).persist()
+        new = self.scored.new_records(records, batch_id, days_of(records))
+        self.scored.write(with_arrival_day(score(self.models, new)), batch_id)
+        records.unpersist()
 
     def predictions(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.root).select(*PREDICTION_COLUMNS)
-        except AnalysisException:
-            empty = self.spark.createDataFrame([], feed_source.FEED_SCHEMA)
-            return score(self.model, empty)
+        """Key, arrival time, ``id``, ``severity`` and the predictions of every scored record."""
+        rows = self.scored.rows()
+        if rows is None:
+            return score(self.models, self.spark.createDataFrame([], FEED_SCHEMA))
+        return rows.select(*FEED_KEY, "arrival_time", "id", "severity", *self.models)
 
     def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        writer = (feed.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", self.checkpoint))
+        writer = feed.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.work_dir}/checkpoint")
         return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()

@@ -1,57 +1,40 @@
 """The live jobs over the accident feed: ingest, quarantine and keyed statistics.
 
 Both jobs read the feed with Structured Streaming and do their work in
-``foreachBatch``.  Everything a micro-batch writes lands in folders named by
-its batch id and is written in overwrite mode, so when Spark re-runs a
-micro-batch after a failure or a restart (same id, same input, from the
-checkpoint's offset log) it replaces its own output instead of adding to it.
-
-Layout under the job's folder::
-
-    accepted/batch_id=<id>/     accepted records, typed, each record once
-    quarantine/batch_id=<id>/   rejected records with their reason
-    intervals/<table>/batch_id=<id>/
-                                summary rows of the arrival intervals the
-                                micro-batch touched, over all their records
-    tables/<table>/batch_id=<id>/
-                                the rows of the keyed table the micro-batch
-                                changed, and tombstones for keys it removed;
-                                ``batch_id=-1`` holds the earlier table
-    checkpoint/                 the stream's offsets and commits
-
-A 30-second arrival interval may be spread over several micro-batches (or
-receive a record late), so a micro-batch recomputes the summary of each
-interval it touches from every accepted record of that interval so far, and
-the keyed table is re-derived from the earlier table and the latest row of
-every interval.  The final tables therefore equal the batch statement of
-the same upserts (``crashlens.plans.tables``) whatever the micro-batch
-boundaries are.  Only the difference to the previous version is stored, so
-the folders grow with the changes, not with the table times the batches.
+``foreachBatch``.  Layout under the job's folder::
+
+    accepted/            accepted records, typed, each record once
+    quarantine/          rejected records with their reason
+    intervals/<table>/   summary rows of the arrival intervals that each
+                         micro-batch touched, over all their records
+    earlier/<table>/     the keyed table as it was before the job
+    checkpoint/          the stream's offsets and commits
+
+A 30-second arrival interval may be spread over several micro-batches, so a
+micro-batch summarises each interval it touches from all of that interval's
+records so far.  A keyed table is the earlier table with the latest row of
+every interval upserted.  It therefore equals the batch statement of the same
+upserts (``crashlens.plans.tables``) wherever micro-batches begin and end, and
+a micro-batch costs what it touches, however long the job has run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from crashlens.operators import summaries
 from crashlens.operators.upsert import upsert_latest
-from crashlens.schema import FEED_KEY, FEED_SCHEMA, SUMMARY_TABLES
+from crashlens.schema import FEED_SCHEMA, SUMMARY_TABLES
 from crashlens.session import pin_utc, table_path
 from crashlens.sources import feed as feed_source
+from crashlens.streaming.store import ARRIVAL_DAY, BatchTable, days_of, read_if_written, with_arrival_day
 
 BY_INTERVAL = ("batch_start",)
 DEFAULT_CITY = "Cincinnati"
-INITIAL_BATCH = -1
-# Marks a tombstone in a table delta: the key left the table in that micro-batch.
-DELETED = "_deleted"
-# The stores of records are partitioned by the UTC day of arrival; copies of a
-# record share its arrival time, so de-duplication reads only those days.
-ARRIVAL_DAY = "arrival_day"
 
 
 def summary_builders(city: str = DEFAULT_CITY) -> dict[str, Callable[[DataFrame], DataFrame]]:
@@ -63,226 +46,136 @@ def summary_builders(city: str = DEFAULT_CITY) -> dict[str, Callable[[DataFrame]
     }
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
-
-
-def _upto(df: DataFrame | None, batch_id: int, before: bool = False) -> DataFrame | None:
-    if df is None:
-        return None
-    return df.where(F.col("batch_id") < batch_id if before else F.col("batch_id") <= batch_id)
-
-
-class FeedStore:
-    """The folders one job writes, and the steps of one micro-batch."""
+class IngestJob:
+    """Append accepted records, typed, to the accident table; quarantine the rest."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
-        self.accepted_root = f"{self.work_dir}/accepted"
-        self.quarantine_root = f"{self.work_dir}/quarantine"
-        self.checkpoint = f"{self.work_dir}/checkpoint"
-
-    def interval_root(self, name: str) -> str:
-        return f"{self.work_dir}/intervals/{name}"
-
-    def table_root(self, name: str) -> str:
-        return f"{self.work_dir}/tables/{name}"
+        self.accepted = BatchTable(spark, f"{self.work_dir}/accepted")
+        self.quarantine = BatchTable(spark, f"{self.work_dir}/quarantine")
+
+    def store_records(self, batch: DataFrame, batch_id: int) -> Column:
+        """Write the micro-batch's new accepted and rejected records; return the condition on its arrival days."""
+        classified = with_arrival_day(feed_source.classify_records(feed_source.deduplicate_records(batch))).persist()
+        days = days_of(classified)
+        accepted = with_arrival_day(feed_source.accepted_records(classified)).withColumn(
+            "batch_start", summaries.arrival_interval("arrival_time"))
+        rejected = with_arrival_day(feed_source.rejected_records(classified))
+        self.accepted.write(self.accepted.new_records(accepted, batch_id, days), batch_id)
+        self.quarantine.write(self.quarantine.new_records(rejected, batch_id, days), batch_id)
+        classified.unpersist()
+        return days
 
-    def store_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Classify the micro-batch, write new accepted and rejected records.
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        pin_utc(self.spark)
+        self.store_records(batch, batch_id)
 
-        A record already stored by an earlier micro-batch (a copy read again
-        after a restart) is left out; its copies share its arrival time and
-        so its interval, which bounds what the anti-join reads.  Returns the
-        accepted records written by this micro-batch.
-        """
-        classified = feed_source.classify_records(batch.dropDuplicates(list(FEED_KEY)))
-        accepted = feed_source.accepted_records(classified).withColumns({
-            "batch_start": summaries.arrival_interval("arrival_time"),
-            ARRIVAL_DAY: F.to_date("arrival_time"),
-        })
-        rejected = feed_source.rejected_records(classified).withColumn(ARRIVAL_DAY, F.to_date("arrival_time"))
-        accepted = self._new_only(accepted, self.accepted_root, batch_id)
-        rejected = self._new_only(rejected, self.quarantine_root, batch_id)
-        accepted.write.mode("overwrite").partitionBy(ARRIVAL_DAY).parquet(
-            _batch_path(self.accepted_root, batch_id))
-        rejected.write.mode("overwrite").partitionBy(ARRIVAL_DAY).parquet(
-            _batch_path(self.quarantine_root, batch_id))
-        # With the schema given, a micro-batch that accepted nothing reads as empty.
-        return self.spark.read.schema(accepted.schema).parquet(_batch_path(self.accepted_root, batch_id))
-
-    def _new_only(self, rows: DataFrame, root: str, batch_id: int) -> DataFrame:
-        """``rows`` without the keys an earlier micro-batch stored.
-
-        Only the arrival days of ``rows`` are read back: the stores are
-        partitioned by arrival day, and the semi-join on it lets Spark prune
-        the other days' folders.
-        """
-        earlier = _upto(_read(self.spark, root), batch_id, before=True)
-        if earlier is None:
-            return rows
-        days = rows.select(ARRIVAL_DAY).distinct()
-        earlier = earlier.join(F.broadcast(days), ARRIVAL_DAY, "left_semi")
-        return rows.join(earlier.select(*FEED_KEY), list(FEED_KEY), "left_anti")
+    def records(self) -> DataFrame:
+        """The typed accident table: key, arrival, the 47 fields and ``duration_ms``."""
+        rows = self.accepted.rows()
+        if rows is None:
+            return feed_source.decode_records(self.spark.createDataFrame([], FEED_SCHEMA))
+        return rows.select(*feed_source.DECODED_COLUMNS)
 
-    def accepted(self, upto: int | None = None) -> DataFrame | None:
-        rows = _read(self.spark, self.accepted_root)
-        if rows is None or upto is None:
-            return rows
-        return _upto(rows, upto)
+    def quarantined(self) -> DataFrame:
+        """The rejected records with their reason."""
+        rows = self.quarantine.rows()
+        if rows is None:
+            return feed_source.rejected_records(feed_source.classify_records(self.spark.createDataFrame([], FEED_SCHEMA)))
+        return rows.select(*feed_source.REJECT_COLUMNS)
 
-    def quarantined(self) -> DataFrame | None:
-        return _read(self.spark, self.quarantine_root)
+    def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Start the stream over ``feed`` (a streaming DataFrame in the feed shape)."""
+        writer = feed.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.work_dir}/checkpoint")
+        return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
 
 
-class StatisticsJob(FeedStore):
-    """Ingest plus the three keyed summary tables, upserted per micro-batch."""
+class StatisticsJob(IngestJob):
+    """Ingest plus the three keyed summary tables, upserted per arrival interval."""
 
     def __init__(self, spark: SparkSession, work_dir: str, earlier_dir: str | None = None,
-                 city: str = DEFAULT_CITY, sink_format: str | None = None,
-                 sink_options: dict | None = None):
-        """``sink_format`` names a keyed store that upserts on write (for
-        example a Cassandra table through its connector, with ``keyspace`` in
-        ``sink_options``); each micro-batch then also appends the rows it
-        changed to the store's table of the same name.  The Parquet versions
-        stay the job's own record either way.
+                 city: str = DEFAULT_CITY, sink: Callable[[str, DataFrame], None] | None = None):
+        """``sink(table, rows)`` may write rows to a store that upserts on ``start_date``, such as Cassandra.
+
+        It gets an interval's row once the table has a row of a later
+        interval, and `publish_rest` hands over the last one.  As the row is
+        final by then, the store never has to delete one.  This relies on
+        records arriving in the order of their intervals.
         """
         super().__init__(spark, work_dir)
         self.earlier_dir = earlier_dir
         self.builders = summary_builders(city)
-        self.sink_format = sink_format
-        self.sink_options = sink_options or {}
+        self.intervals = {name: BatchTable(spark, f"{self.work_dir}/intervals/{name}") for name in SUMMARY_TABLES}
+        self.sink = sink
+
+    def earlier_path(self, name: str) -> str:
+        return f"{self.work_dir}/earlier/{name}"
 
     def create_tables(self) -> None:
         """Create each keyed table that is absent, from the earlier state if given."""
         for name, schema in SUMMARY_TABLES.items():
-            if _read(self.spark, self.table_root(name)) is not None:
+            if read_if_written(self.spark, self.earlier_path(name)) is not None:
                 continue
-            earlier = None
-            if self.earlier_dir is not None:
-                earlier = _read(self.spark, table_path(self.earlier_dir, name))
+            earlier = read_if_written(self.spark, table_path(self.earlier_dir, name)) if self.earlier_dir else None
             if earlier is None:
                 earlier = self.spark.createDataFrame([], schema)
-            earlier = earlier.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-            earlier.withColumn(DELETED, F.lit(False)).write.mode("overwrite").parquet(
-                _batch_path(self.table_root(name), INITIAL_BATCH))
-
-    def initial_table(self, name: str) -> DataFrame:
-        initial = self.spark.read.parquet(_batch_path(self.table_root(name), INITIAL_BATCH))
-        return initial.select(*SUMMARY_TABLES[name].fieldNames())
+            earlier.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
+                self.earlier_path(name))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """One micro-batch: store records, then re-derive the touched intervals and tables."""
+        """One micro-batch: store its records, then summarise the intervals it touched."""
         pin_utc(self.spark)
-        new = self.store_records(batch, batch_id)
-        touched = new.select(ARRIVAL_DAY, "batch_start").distinct()
-        if touched.isEmpty():
+        days = self.store_records(batch, batch_id)
+        new = self.accepted.batch(batch_id)
+        if new is None:
             return
-        rows = self.accepted(batch_id).join(touched, [ARRIVAL_DAY, "batch_start"], "left_semi")
+        touched = new.select(ARRIVAL_DAY, "batch_start").distinct()
+        rows = self.accepted.rows(batch_id).where(days).join(touched, [ARRIVAL_DAY, "batch_start"], "left_semi")
         for name, build in self.builders.items():
-            build(rows).write.mode("overwrite").parquet(_batch_path(self.interval_root(name), batch_id))
-            self.table_delta(name, batch_id).write.mode("overwrite").parquet(
-                _batch_path(self.table_root(name), batch_id))
-            if self.sink_format is not None:
-                self.publish_changes(name, batch_id)
-
-    def table_delta(self, name: str, batch_id: int) -> DataFrame:
-        """The re-derived table against the version before ``batch_id``.
-
-        Changed and new rows, plus a tombstone for each key that left the
-        table (a key an interval wrote before its start date moved).  The
-        previous version comes from micro-batches before ``batch_id`` only,
-        so a re-run gives the same delta.
-        """
-        columns = SUMMARY_TABLES[name].fieldNames()
-        others = [c for c in columns if c != "start_date"]
-        current = self.keyed_table(name, batch_id).select(
-            "start_date", F.struct(*others).alias("_now"))
-        previous = self.table_as_of(name, batch_id - 1).select(
-            "start_date", F.struct(*others).alias("_before"))
-        # One full outer join on the key; NULL-safe equality keeps unchanged
-        # rows (NULLs included) out of the delta.
-        both = current.join(previous, "start_date", "full_outer")
-        row = F.coalesce(F.col("_now"), F.col("_before"))
-        delta = both.where(~F.col("_now").eqNullSafe(F.col("_before"))).select(
-            "start_date", *[row[c].alias(c) for c in others], F.col("_now").isNull().alias(DELETED))
-        return delta
-
-    def changed_rows(self, name: str, batch_id: int) -> DataFrame:
-        """Rows the micro-batch ``batch_id`` changed or added: the upserts a keyed store needs."""
-        delta = self.spark.read.parquet(_batch_path(self.table_root(name), batch_id))
-        return delta.where(~F.col(DELETED)).select(*SUMMARY_TABLES[name].fieldNames())
-
-    def publish_changes(self, name: str, batch_id: int) -> None:
-        (self.changed_rows(name, batch_id).write.format(self.sink_format)
-         .options(table=name, **self.sink_options).mode("append").save())
-
-    def interval_rows(self, name: str, batch_id: int) -> DataFrame:
-        """The latest summary row of every interval written up to ``batch_id``."""
-        written = _upto(self.spark.read.parquet(self.interval_root(name)), batch_id)
-        columns = [c for c in written.columns if c not in ("batch_start", "batch_id")]
-        best = written.groupBy("batch_start").agg(
-            F.max_by(F.struct(*columns), F.col("batch_id")).alias("_row"))
-        return best.select("batch_start", *[F.col(f"_row.{c}").alias(c) for c in columns])
-
-    def keyed_table(self, name: str, batch_id: int) -> DataFrame:
-        columns = SUMMARY_TABLES[name].fieldNames()
-        return upsert_latest(self.initial_table(name), self.interval_rows(name, batch_id), columns)
-
-    def table_as_of(self, name: str, batch_id: int | None = None) -> DataFrame:
-        """The keyed table after micro-batch ``batch_id`` (the last by default).
-
-        Per key, the entry of the latest delta wins; a tombstone removes it.
-        """
-        deltas = self.spark.read.parquet(self.table_root(name))
-        if batch_id is not None:
-            deltas = deltas.where(F.col("batch_id") <= batch_id)
-        columns = SUMMARY_TABLES[name].fieldNames()
-        others = [c for c in columns if c != "start_date"]
-        best = deltas.groupBy("start_date").agg(
-            F.max_by(F.struct(*others, DELETED), F.col("batch_id")).alias("_row"))
-        return best.where(~F.col(f"_row.{DELETED}")).select(
-            "start_date", *[F.col(f"_row.{c}").alias(c) for c in others])
+            self.intervals[name].write(build(rows), batch_id)
+            if self.sink is not None:
+                self._publish_passed(name, batch_id)
+
+    def interval_rows(self, name: str, upto: int | None = None) -> DataFrame | None:
+        """The latest summary row of every interval, with the ``batch_id`` that wrote it."""
+        written = self.intervals[name].rows(upto)
+        if written is None:
+            return None
+        row = F.struct("batch_id", *SUMMARY_TABLES[name].fieldNames())
+        return written.groupBy("batch_start").agg(F.max_by(row, "batch_id").alias("row")).select("batch_start", "row.*")
+
+    def _upserts(self, name: str, existing: DataFrame, rows: DataFrame | None) -> DataFrame:
+        return existing if rows is None else upsert_latest(existing, rows, SUMMARY_TABLES[name].fieldNames())
+
+    def _publish(self, name: str, rows: DataFrame) -> None:
+        self.sink(name, self._upserts(name, self.spark.createDataFrame([], SUMMARY_TABLES[name]), rows))
+
+    def _publish_passed(self, name: str, batch_id: int) -> None:
+        """Hand over the rows of intervals that this micro-batch's arrivals have passed."""
+        rows = self.interval_rows(name, batch_id)
+        if rows is None:
+            return
+        at = F.unix_micros("batch_start")
+        known = self.intervals[name].rows(batch_id)
+        newest, newest_before = known.agg(F.max(at), F.max(F.when(F.col("batch_id") < batch_id, at))).first()
+        self._publish(name, rows.where((at < newest) & ((F.col("batch_id") == batch_id) | (at >= F.lit(newest_before)))))
+
+    def publish_rest(self) -> None:
+        """Hand over the row of each table's last interval, once the stream has ended."""
+        for name in self.builders:
+            rows = self.interval_rows(name)
+            if rows is not None:
+                newest = rows.agg(F.max(F.unix_micros("batch_start"))).first()[0]
+                self._publish(name, rows.where(F.unix_micros("batch_start") == newest))
 
     def table(self, name: str) -> DataFrame:
         """The keyed table as the last completed micro-batch left it."""
-        return self.table_as_of(name)
+        return self._upserts(name, self.spark.read.parquet(self.earlier_path(name)), self.interval_rows(name))
 
     def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        """Start the stream over ``feed`` (a streaming DataFrame in the feed shape)."""
         self.create_tables()
-        writer = (feed.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", self.checkpoint)
-                  .queryName(f"accident-statistics-{abs(hash(self.work_dir)) % 10**8}"))
-        return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
-
-
-class IngestJob(FeedStore):
-    """Append accepted records, typed, to the accident table; quarantine the rest."""
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        pin_utc(self.spark)
-        self.store_records(batch, batch_id)
-
-    def table(self) -> DataFrame:
-        """The typed accident table: key, arrival, the 47 fields and ``duration_ms``."""
-        rows = self.accepted()
-        if rows is None:
-            return feed_source.decode_records(self.spark.createDataFrame([], FEED_SCHEMA))
-        return rows.select(*feed_source.DECODED_COLUMNS)
-
-    def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        writer = (feed.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", self.checkpoint))
-        return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+        return super().start(feed, trigger)
 
 
 def run_to_end(query: StreamingQuery) -> None:

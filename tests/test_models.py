@@ -56,10 +56,10 @@ def test_stream_scores_equal_batch_scores(spark, small_dir, tmp_path):
     rows = models.complete_feature_rows(spark, small_dir)
     for kind in (severity.FOREST, severity.TEXT):
         run = severity.train(spark, kind, rows, str(tmp_path / f"model-{kind}"), fraction=1.0)
-        job = ScoringJob(spark, run.path, str(tmp_path / f"scoring-{kind}"))
+        job = ScoringJob(spark, {"prediction": run.path}, str(tmp_path / f"scoring-{kind}"))
         run_to_end(job.start(stored_feed_stream(spark, small_dir), UNTIL_DONE))
         streamed = job.predictions().collect()
-        batch = score(run.model, feed_plans.distinct_records(spark, small_dir)).collect()
+        batch = score({"prediction": run.model}, feed_plans.distinct_records(spark, small_dir)).collect()
         assert Counter(map(tuple, streamed)) == Counter(map(tuple, batch))
         keys = Counter((r["topic_partition"], r["record_offset"]) for r in streamed)
         assert not keys or max(keys.values()) == 1

@@ -43,30 +43,30 @@ def test_statistics_survive_a_restart(spark, small_dir, tmp_path):
     source = str(tmp_path / "feed")
     work = str(tmp_path / "job")
     _write_pieces(small_dir, source, range(2))
-    first = StatisticsJob(spark, work, small_dir)
+    store = {name: {r["start_date"]: tuple(r) for r in tables.earlier_table(spark, small_dir, name).collect()} for name in SUMMARY_TABLES}
+
+    def upsert(name, rows):
+        store[name].update({r["start_date"]: tuple(r) for r in rows.collect()})
+
+    first = StatisticsJob(spark, work, small_dir, sink=upsert)
     run_to_end(first.start(streams.feed_stream(spark, source), streams.UNTIL_DONE))
     _write_pieces(small_dir, source, range(2, PIECES))
-    second = StatisticsJob(spark, work, small_dir)
+    second = StatisticsJob(spark, work, small_dir, sink=upsert)
     run_to_end(second.start(streams.feed_stream(spark, source), streams.UNTIL_DONE))
 
     expected = _expected(spark, small_dir)
     for name in SUMMARY_TABLES:
         assert as_multiset(second.table(name).collect()) == as_multiset(expected[name].collect()), name
 
-    # Replaying each micro-batch's changed rows into a keyed store, in batch
-    # order, rebuilds the final table.
-    table = "duration_statistic"
-    store = {r["start_date"]: tuple(r) for r in second.initial_table(table).collect()}
-    ids = sorted({r[0] for r in spark.read.parquet(second.table_root(table)).select("batch_id").collect()})
-    for batch_id in [i for i in ids if i >= 0]:
-        for r in second.changed_rows(table, batch_id).collect():
-            store[r["start_date"]] = tuple(r)
-    assert as_multiset(store.values()) == as_multiset(second.table(table).collect())
+    # A keyed store that got each interval's row once it was final holds the same tables.
+    second.publish_rest()
+    for name in SUMMARY_TABLES:
+        assert as_multiset(store[name].values()) == as_multiset(expected[name].collect()), name
 
     # Re-run the last micro-batch with its input: nothing changes.
     before = {name: as_multiset(second.table(name).collect()) for name in SUMMARY_TABLES}
     last = spark.read.parquet(os.path.join(source, f"part-{PIECES - 1:05d}.parquet"))
-    last_id = spark.read.parquet(second.accepted_root).agg({"batch_id": "max"}).collect()[0][0]
+    last_id = second.accepted.rows().agg({"batch_id": "max"}).collect()[0][0]
     second.process(last, last_id)
     for name in SUMMARY_TABLES:
         assert as_multiset(second.table(name).collect()) == before[name], name
@@ -79,7 +79,7 @@ def test_ingest_and_quarantine_hold_each_record_once(spark, small_dir, tmp_path)
     _write_pieces(small_dir, source, range(2), prefix="copy")
     job = IngestJob(spark, str(tmp_path / "job"))
     run_to_end(job.start(streams.feed_stream(spark, source), streams.UNTIL_DONE))
-    kept = Counter((r[0], r[1]) for r in job.table().select("topic_partition", "record_offset").collect())
+    kept = Counter((r[0], r[1]) for r in job.records().select("topic_partition", "record_offset").collect())
     held = Counter((r[0], r[1]) for r in job.quarantined().select("topic_partition", "record_offset").collect())
     distinct = {(r[0], r[1]) for r in
                 feed.deduplicate_feed_records(spark, small_dir).select("topic_partition", "record_offset").collect()}
