@@ -1,8 +1,10 @@
 """Removal of boilerplate lines that many sites carry.
 
 Menus, notices and licence footers stand on many sites; a line that spreads
-over at least `min_sites` distinct sites is boilerplate.  The spread of every
-line is counted with HyperLogLog sketches, which merge by aggregation; lines
+over at least `min_sites` distinct sites is boilerplate.  Short lines can recur
+by chance, long ones hardly: from SHORT_WORDS words on the required spread falls
+with the length, down to LONG_SITES sites for passages of LONG_WORDS words or more.
+The spread of every line is counted with HyperLogLog sketches, which merge by aggregation; lines
 whose estimate is too close to the threshold to decide are counted exactly.
 The first occurrence of a boilerplate line (smallest id, then topmost) stays,
 so no content is lost; all later ones go.
@@ -16,25 +18,37 @@ their names cannot clash with the results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import written
 
 MIN_SITES = 10
+LONG_SITES = 2
+SHORT_WORDS, LONG_WORDS = 10, 50
+#: So many characters count as a word at least, for scripts without spaces.
+WORD_CHARS = 6
 #: log2 of the sketch size; the relative error of an estimate is about 1.04 / 2^(SKETCH_BITS / 2).
 SKETCH_BITS = 10
 #: Estimates within this share of the threshold are counted exactly: four standard errors.
 UNSURE = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines found on at least `min_sites` sites, from rows (line, site)."""
-    spread = written(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-                     .where(F.col("sites") >= min_sites * (1 - UNSURE)), "line-spread")
-    sure = F.col("sites") > min_sites * (1 + UNSURE)
-    exact = (lines.join(spread.where(~sure), "line", "left_semi").select("line", "site").distinct()
-             .groupBy("line").count().where(F.col("count") >= min_sites))
+def required_sites(line: Column, min_sites: int = MIN_SITES) -> Column:
+    """On how many sites a line must stand to be boilerplate."""
+    n_words = F.greatest(F.regexp_count(line, F.lit(r"\S+")), F.length(line) / WORD_CHARS)
+    length = F.least(F.greatest(n_words - SHORT_WORDS, F.lit(0)) / (LONG_WORDS - SHORT_WORDS), F.lit(1.0))
+    return (min_sites - F.floor(length * max(min_sites - LONG_SITES, 0))).cast("int")
+
+
+def boilerplate_lines(lines: DataFrame) -> DataFrame:
+    """Hashes of the lines found on at least `required` sites, from rows (line, site, required)."""
+    spread = written(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
+                                               F.max("required").alias("required"))
+                     .where(F.col("sites") >= F.col("required") * (1 - UNSURE)), "line-spread")
+    sure = F.col("sites") > F.col("required") * (1 + UNSURE)
+    exact = (lines.join(spread.where(~sure), "line", "left_semi").select("line", "site", "required").distinct()
+             .groupBy("line", "required").count().where(F.col("count") >= F.col("required")))
     return spread.where(sure).select("line").union(exact.select("line"))
 
 
@@ -47,8 +61,9 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         keyed.select("id", "version", F.col(f"document.{id_col}").alias("order"), F.xxhash64(f"document.{site_col}").alias("site"),
                      F.posexplode(F.split("text", "\n")).alias("at", "content"))
         .where(F.trim("content") != "")
-        .select("id", "version", "order", "site", "at", F.xxhash64(F.trim("content")).alias("line")), "lines")
-    repeated = written(lines.join(boilerplate_lines(lines, min_sites), "line"), "boilerplate")
+        .select("id", "version", "order", "site", "at", F.xxhash64(F.trim("content")).alias("line"),
+                required_sites(F.trim("content"), min_sites).alias("required")), "lines")
+    repeated = written(lines.join(boilerplate_lines(lines), "line"), "boilerplate")
     place = F.struct("order", "version", "at")
     first = repeated.groupBy("line").agg(F.min(place).alias("first"))
     removed = (repeated.join(first, "line").where(~place.eqNullSafe(F.col("first")))

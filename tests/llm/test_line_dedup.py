@@ -49,3 +49,17 @@ def test_large_spread_uses_sketches(spark):
     check(spark, rows, 150)
     check(spark, rows, 151)
     check(spark, rows, 300)
+
+
+def test_long_passages_need_few_sites_even_if_one_site_holds_most_copies(spark):
+    passage, medium, local = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("long", 60), ("medium", 30), ("local", 60)))
+    unspaced = "\u6587" * 300
+    sites = ["hot"] * 12 + ["a", "b", "c", "d", "e"]
+    rows = [(i, f"{passage}\nshort line\n{medium}\n{unspaced}\nown {i}" + (f"\n{local}" if site == "hot" else ""), site) for i, site in enumerate(sites)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.document.doc_id: r.text.split("\n") for r in remove_boilerplate(table).collect()}
+    assert found[0] == rows[0][1].split("\n")
+    for i, site in enumerate(sites[1:], 1):
+        assert found[i] == ["short line", f"own {i}"] + [local] * (site == "hot")
+    few = {r.document.doc_id: r.text.split("\n") for r in remove_boilerplate(table.where("source in ('hot', 'a')")).collect()}
+    assert few[12] == ["short line", medium, "own 12"]
