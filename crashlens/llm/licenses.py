@@ -1,9 +1,10 @@
 """Licence scan with a positional index of licence notices.
 
 The words of a few well-known notices form an index: word -> (notice, position).
-For each text that contains a notice's mandatory phrase, its licence words that
-are rarest in the whole corpus (highest inverse document frequency) are looked
-up, and their postings vote for the places where a notice would have to begin.
+For each notice whose mandatory phrase a text contains, those of the notice's words
+in the text that are rarest in the whole corpus (highest inverse document frequency)
+are looked up, and their postings vote for the places where it would have to begin.
+Every notice has its own rarest words, so none can displace another.
 At such a place the notice's words are compared one by one; a notice counts as
 found if enough of them stand where they should.  Four short phrases name a
 licence family on their own, wherever they stand.
@@ -50,7 +51,7 @@ NOTICES = [
     ("unlicense", "released into the public domain", "This is free and unencumbered software released into the public domain"),
 ]
 MIN_SHARE = 0.8
-#: Number of rarest licence words looked up per text.
+#: Number of rarest words looked up per notice and text: more than the words that may differ in any notice.
 LOOKED_UP = 8
 
 IS_GAP = np.zeros(256, bool)
@@ -89,9 +90,11 @@ class NoticeIndex:
         """Labels of the allowed notices found in a text, each with the share of words in place."""
         at = np.flatnonzero(np.isin(text, self.vocabulary))
         here = text[at].tolist()
-        rare = set(sorted({w for w in here if any(n in allowed for n, _ in self.postings[w])}, key=lambda w: (self.frequency.get(w, 0), w))[:LOOKED_UP])
-        votes = Counter((number, place - position) for place, word in zip(at.tolist(), here) if word in rare
-                        for number, position in self.postings[word] if number in allowed)
+        present = set(here)
+        rare = {number: set(sorted(present.intersection(self.notices[number][2].tolist()), key=lambda w: (self.frequency.get(w, 0), w))[:LOOKED_UP])
+                for number in allowed}
+        votes = Counter((number, place - position) for place, word in zip(at.tolist(), here)
+                        for number, position in self.postings[word] if word in rare.get(number, ()))
         found: dict[str, float] = {}
         for number, begin in votes:
             label, _, notice = self.notices[number]

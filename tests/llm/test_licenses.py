@@ -2,7 +2,7 @@
 
 import re
 
-from crashlens.llm.licenses import FAMILY_PHRASES, license_scan
+from crashlens.llm.licenses import FAMILY_PHRASES, LOOKED_UP, MIN_SHARE, NOTICES, NoticeIndex, license_scan
 
 
 def phrases(text):
@@ -35,5 +35,17 @@ def test_notices_are_found_with_small_changes_only(spark):
     assert [found[i].labels for i in (1, 2, 3, 4)] == [""] * 4
 
 
+def test_a_text_with_all_notices_gets_every_label(spark):
+    joined = "\n\n".join(f"{text}.\nThe mandatory words: {phrase}." for _, phrase, text in NOTICES)
+    common = [text for label, _, text in NOTICES if label in ("apache-2.0", "gpl-3.0")] * 5
+    table = spark.createDataFrame(list(enumerate([joined, *common])), "doc_id long, text string")
+    found = {r.doc_id: r for r in license_scan(table).collect()}
+    assert {label for label, _, _ in NOTICES} <= set(found[0].labels.split(",")) and found[0].score == 1
+
+
+def test_enough_words_are_looked_up_for_every_notice():
+    assert all(len(text) * (1 - MIN_SHARE) < LOOKED_UP for _, _, text in NoticeIndex({}).notices)
+
+
 def test_empty_table(spark):
     assert license_scan(spark.createDataFrame([], "doc_id long, text string")).collect() == []
