@@ -44,6 +44,7 @@ FEATURES = 1 << 12
 BEGIN, INSIDE, OUTSIDE = range(3)
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9+/_=-]")
+REST = re.compile(r"[A-Za-z0-9+/_=-]*")
 #: Training looks at all long runs, so that it sees ordinary ones too; a possible secret is a long run with a digit and a letter.
 LONG = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_TOKEN - 4},}}")
 POSSIBLE = re.compile(rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}")
@@ -95,8 +96,9 @@ def chains(text: str, candidate: re.Pattern = POSSIBLE) -> Iterator[Chain]:
             continue
         begin = max(text.rfind("\n", 0, match.start()) + 1, match.start() - 80)
         end = text.find("\n", match.end(), match.end() + 80)
-        end = match.end() + 80 if end < 0 else end
-        tokens = list(TOKEN.finditer(text, begin, min(end, len(text))))
+        # A token that reaches beyond the window is read to its end: it may be the next secret.
+        end = REST.match(text, match.end() + 80 if end < 0 else end).end()
+        tokens = list(TOKEN.finditer(text, begin, end))
         here = next(i for i, t in enumerate(tokens) if t.end() >= match.end())
         tokens = tokens[max(here - CONTEXT, 0):here + CONTEXT + 1]
         words = [t[0] for t in tokens]

@@ -56,5 +56,15 @@ def test_model_finds_secrets_under_other_names_and_leaves_words_alone(spark):
     assert value not in cleaned[100] and cleaned[101] == plain and cleaned[0] == f"{plain}\n[SECRET]\"\n{plain}"
 
 
+def test_a_long_secret_right_after_another_candidate_is_read_whole():
+    field = secrets.SecretField()
+    field.weights[:, secrets.BEGIN] = 1  # takes every candidate for a secret
+    first, second = "eyJhbGciOiJIUzI1NiJ9", "a1B2" * 50
+    for gap in (".", " ", " : ", " " * 70):
+        text = f"Bearer {first}{gap}{second}.x and more"
+        at = text.index(second)
+        assert field.spans(text) == [(7, 3, 7 + len(first)), (at, 3, at + len(second))]
+
+
 def test_empty_table(spark):
     assert secrets.secret_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []
