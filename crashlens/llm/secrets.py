@@ -8,8 +8,8 @@ from the token's shape, its neighbours' words and features of the whole text,
 and is decoded with the Viterbi algorithm.
 
 The field is trained on a bounded sample of texts, with the pattern's findings as
-its labels.  A secret needs a token of at least MIN_TOKEN characters that mixes
-digits with letters; any other line is outside by definition and is not decoded.
+its labels.  It decides on every token of at least MIN_TOKEN characters, the least
+that the patterns accept as an assigned value; lines without one are not decoded.
 
 Results for odd rows: a NULL text is empty and has no spans; texts are read whole,
 whatever their length; repeated rows come out repeated.  Spans count code points.
@@ -33,7 +33,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ["assign", "access", "hex", "model"]
 
-MIN_TOKEN = 16
+MIN_TOKEN = 12
 #: At most so many texts train the field, and it reads at most so many tokens around a possible secret.
 TRAINING_TEXTS = 2_000
 CONTEXT = 4
@@ -45,9 +45,7 @@ BEGIN, INSIDE, OUTSIDE = range(3)
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9+/_=-]")
 REST = re.compile(r"[A-Za-z0-9+/_=-]*")
-#: Training looks at all long runs, so that it sees ordinary ones too; a possible secret is a long run with a digit and a letter.
-LONG = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_TOKEN - 4},}}")
-POSSIBLE = re.compile(rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}")
+LONG = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}")
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -87,11 +85,11 @@ class Chain:
     possible: np.ndarray
 
 
-def chains(text: str, candidate: re.Pattern = POSSIBLE) -> Iterator[Chain]:
+def chains(text: str) -> Iterator[Chain]:
     """A chain per stretch of a line that holds candidates for secrets."""
     of_text = [f"symbols {min(sum(map(text.count, '{}=;')) * 200 // (len(text) + 1), 4)}"]
     done = 0
-    for match in candidate.finditer(text):
+    for match in LONG.finditer(text):
         if match.start() < done:
             continue
         begin = max(text.rfind("\n", 0, match.start()) + 1, match.start() - 80)
@@ -102,7 +100,7 @@ def chains(text: str, candidate: re.Pattern = POSSIBLE) -> Iterator[Chain]:
         here = next(i for i, t in enumerate(tokens) if t.end() >= match.end())
         tokens = tokens[max(here - CONTEXT, 0):here + CONTEXT + 1]
         words = [t[0] for t in tokens]
-        possible = np.array([t.start() >= match.start() and bool(candidate.match(t[0])) for t in tokens])
+        possible = np.array([t.start() >= match.start() and bool(LONG.match(t[0])) for t in tokens])
         done = max(t.end() for t in tokens)
         yield Chain([t.span() for t in tokens], [_features(words, i, of_text) for i in range(len(words))], possible)
 
@@ -178,18 +176,24 @@ class SecretField:
         return found
 
 
+def looks_random(token: str) -> bool:
+    """Whether a token mixes digits with letters, or changes its case more often than joined words do."""
+    rises = sum(a.islower() and b.isupper() for a, b in zip(token, token[1:]))
+    return rises * 6 >= len(token) or any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
+
+
 def labelled_chains(text: str) -> Iterator[tuple[Chain, list[int]]]:
     """Chains of a text with the tags that the patterns give them.
 
-    A possible secret outside every pattern may be one all the same; it has no
-    known tag, so its chain is left out.
+    A long token outside every pattern that looks random may be a secret all the
+    same; it has no known tag, so its chain is left out.
     """
     secrets = pattern_spans(text)
-    for chain in chains(text, LONG):
+    for chain in chains(text):
         tags, known = [], True
         for (start, end), possible in zip(chain.spans, chain.possible):
             inside = possible and any(a <= start and end <= b for a, _, b in secrets)
-            known &= inside or not POSSIBLE.match(text, start, end)
+            known &= inside or end - start < MIN_TOKEN or not looks_random(text[start:end])
             tags.append(OUTSIDE if not inside else INSIDE if tags and tags[-1] != OUTSIDE else BEGIN)
         if known:
             yield chain, tags
@@ -200,7 +204,7 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = TRAINING_TEX
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text in batch["text"]:
-                places = [m.start() for m in POSSIBLE.finditer(text)]
+                places = [m.start() for m in LONG.finditer(text)]
                 if places:
                     chosen = places[::-(-len(places) // TRAINING_STRETCHES)]
                     yield pd.DataFrame({"text": ["\n\n".join(text[max(at - 200, 0):at - 200 + STRETCH] for at in chosen)]})

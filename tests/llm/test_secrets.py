@@ -66,5 +66,19 @@ def test_a_long_secret_right_after_another_candidate_is_read_whole():
         assert field.spans(text) == [(7, 3, 7 + len(first)), (at, 3, at + len(second))]
 
 
+def test_short_and_all_letter_secrets_under_other_names_are_found(spark):
+    draw = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = "an ordinary line with internationalization and version release-candidate-build words"
+    # Made-up values: 14 characters with digits, and 30 letters.
+    values = [["".join(draw.choice(letters) for _ in range(12)) + "7a", "".join(draw.choice(letters) for _ in range(30))] for _ in range(61)]
+    known = [f'{plain}\npassword = "{short}"\n{plain}\ntoken = "{key}"\n{plain}\nsecret = "{key[::-1]}"\n' for short, key in values[:60]]
+    short, key = values[60]
+    text = f'{plain}\npwd = "{short}"\n{plain}\ncredential = "{key}"\n{plain}'
+    table = spark.createDataFrame([*enumerate(known), (100, text)], "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secrets.secret_spans(table).collect()}
+    assert found[100] == ",".join(f"model:{text.index(v)}:{text.index(v) + len(v)}" for v in (short, key))
+
+
 def test_empty_table(spark):
     assert secrets.secret_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []
