@@ -28,9 +28,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.storage import written
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
+#: Texts that match may hold findings.
+FINDING = f"(?i:{ASSIGN.pattern})|{ACCESS.pattern}|{HEX.pattern}"
 KINDS = ["assign", "access", "hex", "model"]
 
 MIN_TOKEN = 12
@@ -40,6 +44,8 @@ CONTEXT = 4
 #: A text gives at most so many stretches to the training, spread over its length, each of at most so many characters.
 TRAINING_STRETCHES = 50
 STRETCH = 1_000
+#: The training takes so many chains a text on average.
+CHAINS_PER_TEXT = 4
 FEATURES = 1 << 12
 BEGIN, INSIDE, OUTSIDE = range(3)
 
@@ -199,18 +205,39 @@ def labelled_chains(text: str) -> Iterator[tuple[Chain, list[int]]]:
             yield chain, tags
 
 
-def train(docs: DataFrame, text_col: str = "text", max_texts: int = TRAINING_TEXTS) -> SecretField:
-    """Fit the field on stretches of at most `max_texts` texts that hold possible secrets."""
-    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text in batch["text"]:
-                places = [m.start() for m in LONG.finditer(text)]
-                if places:
-                    chosen = places[::-(-len(places) // TRAINING_STRETCHES)]
-                    yield pd.DataFrame({"text": ["\n\n".join(text[max(at - 200, 0):at - 200 + STRETCH] for at in chosen)]})
+def _spread(items: list, most: int) -> list:
+    """At most so many of the items, evenly spaced."""
+    return items[::max(-(-len(items) // most), 1)]
+
+
+def _stretches(text: str) -> str:
+    """The surroundings of a text's findings, or of its long tokens if it has none."""
+    places = [start for start, _, _ in pattern_spans(text)] or [m.start() for m in LONG.finditer(text)]
+    return "\n\n".join(text[max(at - 200, 0):max(at - 200, 0) + STRETCH] for at in _spread(places, TRAINING_STRETCHES))
+
 
-    sample = docs.select(F.col(text_col).alias("text")).where("text is not null").mapInPandas(examples, "text string").limit(max_texts)
-    return SecretField().fit([pair for row in sample.collect() for pair in labelled_chains(row.text)][:4 * max_texts])
+def _examples(text: str, most: int) -> list[tuple[Chain, list[int]]]:
+    """At most so many labelled chains of a text, up to half of them with secrets."""
+    secret, plain = [], []
+    for chain, tags in labelled_chains(text):
+        (plain if set(tags) == {OUTSIDE} else secret).append((chain, tags))
+    secret = _spread(secret, most // 2)
+    return secret + _spread(plain, most - len(secret))
+
+
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = TRAINING_TEXTS) -> SecretField:
+    """Fit the field on at most `max_texts` texts, up to half of them with findings of the patterns.
+
+    A hash of id and text draws them from the whole table, and each gives an equal
+    share of the CHAINS_PER_TEXT * `max_texts` chains.
+    """
+    rows = docs.select(F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("draw"))
+    drawn = written(rows.where(F.col("text").rlike(LONG.pattern)).select("draw", F.col("text").rlike(FINDING).alias("finding")), "training-draws")
+    draws = [r.draw for part in ("finding", "not finding") for r in drawn.where(part).orderBy("draw").limit(max_texts // 2).collect()]
+    cut = F.pandas_udf(lambda texts: texts.map(_stretches), "string")
+    sample = rows.where(F.col("draw").isin(draws)).dropDuplicates(["draw"]).select("draw", cut("text").alias("text")).collect()
+    share = CHAINS_PER_TEXT * max_texts // max(len(sample), 1)
+    return SecretField().fit([pair for row in sorted(sample) for pair in _examples(row.text, share)])
 
 
 def merged(base: list[Span], added: Iterable[Span]) -> list[Span]:
@@ -239,12 +266,12 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Per document: findings per pattern, a digest of them, and ``spans``, all secrets as ``kind:start:end``."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
-    return rows.mapInPandas(_scan(train(rows)), schema).withColumnRenamed("id", id_col)
+    return rows.mapInPandas(_scan(train(rows, "id")), schema).withColumnRenamed("id", id_col)
 
 
-def redacted(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
+def redacted(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", id_col: str = "doc_id") -> DataFrame:
     """The input with every secret in the text replaced by `mark`; other columns stay as they are."""
-    field = train(docs, text_col)
+    field = train(docs, id_col, text_col)
 
     def clean(text: str | None) -> str | None:
         if text is None:

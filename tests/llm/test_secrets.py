@@ -80,5 +80,14 @@ def test_short_and_all_letter_secrets_under_other_names_are_found(spark):
     assert found[100] == ",".join(f"model:{text.index(v)}:{text.index(v) + len(v)}" for v in (short, key))
 
 
+def test_training_draws_from_the_whole_table(spark):
+    draw = random.Random(9)
+    front = ["an ordinary line with internationalization words\n" * 50 + str(i) for i in range(400)]
+    back = [f"a line\n{made_up(draw, 'token')[0]}\nanother" for _ in range(100)]
+    table = spark.createDataFrame(list(enumerate(front + back)), "doc_id long, text string").coalesce(1)
+    line, value = made_up(draw, "credential")
+    assert secrets.train(table, max_texts=60).spans(line) == [(line.index(value), 3, line.index(value) + len(value))]
+
+
 def test_empty_table(spark):
     assert secrets.secret_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []
