@@ -35,12 +35,26 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return _with_text(cleaned.select("document.*", F.col("text").alias("cleaned")).withColumn("text", F.col("cleaned")).drop("cleaned"))
 
 
+def _few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    surplus = written(near_duplicate_components(docs).where("component_id != doc_id").select("doc_id"), "surplus")
-    if surplus.count() <= BROADCAST_IDS:
-        surplus = F.broadcast(surplus)
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Documents without an id are compared too, under a number above all usual ids
+    that their text gives them.
+    """
+    own_number = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    keyed = docs.withColumn("group_key", F.coalesce("doc_id", own_number))
+    found = written(near_duplicate_components(keyed, "group_key"), "groups")
+    kept = keyed.join(_few(found.where("component_id != group_key").select("group_key")), "group_key", "left_anti")
+    repeated = written(found.where("n_shingles > 0 and component_id = group_key").groupBy("group_key").count().where("count > 1").select("group_key"), "repeated")
+    if not repeated.isEmpty():
+        repeated = _few(repeated)
+        kept = (kept.join(repeated, "group_key", "left_anti")
+                .unionByName(kept.join(repeated, "group_key", "left_semi").dropDuplicates(["group_key", "text"])))
+    return kept.select(*docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

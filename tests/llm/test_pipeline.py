@@ -14,6 +14,14 @@ def test_stages_keep_clean_documents_and_the_columns(spark, small_dir):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_one_document_of_each_group_stays_with_repeated_rows_and_without_ids(spark, small_dir):
+    one, two, near = (" ".join(f"{name}{i}" for i in range(80)) for name in ("one", "two", "near"))
+    rows = [(1, one), (1, one), (None, one), (2, one), (None, two), (None, two), (None, near), (7, near + " more"), (8, "alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, small_dir).collect()
+    assert sorted(kept, key=lambda r: r.text) == sorted([(1, one), (None, two), (7, near + " more"), (8, "alone here")], key=lambda r: r[1])
+
+
 def test_empty_documents(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
