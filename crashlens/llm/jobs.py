@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import byte_bpe, licenses, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, secrets, sharding, vector_search
+from crashlens.llm import (
+    byte_bpe,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    secrets,
+    sharding,
+    vector_codes,
+    vector_search,
+)
 from crashlens.session import table_path
 
 
@@ -64,3 +77,14 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences every document names or quotes."""
     return licenses.license_scan(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one holds already, and a digest of the rest."""
+    found = repeated_passages.without_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-byte code for every vector, and what the code loses."""
+    return vector_codes.vector_codes(_table(spark, data_dir, "embeddings"))

@@ -2,8 +2,9 @@
 
 A word is a run of bytes other than ASCII white space (space and ``\\t`` to
 ``\\r``).  Hashes have 64 bits and depend on the word alone, so they agree
-between tasks and machines.  Texts are handled in pieces of about a megabyte;
-only a single longer text makes a larger piece.
+between tasks and machines.  Texts are handled in pieces of PIECE_BYTES, as the
+arrays over a piece take many times its size; only a single longer text makes a
+larger piece.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -54,6 +55,14 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of `values`, which depends on the values alone and not on their place."""
+    up, down = _POWERS.upto(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 @dataclass
 class Texts:
     """Some consecutive texts of a batch: their bytes and where each one begins."""
@@ -81,15 +90,11 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
         """A 64-bit hash of each byte range, with A-Z read as a-z if `lower`."""
-        up, down = _POWERS.upto(len(self.data) + 1)
-        data = LOWER[self.data] if lower else self.data
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * up[:-1], out=total[1:])
-        return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        return range_hashes(_BYTE_VALUE[LOWER[self.data] if lower else self.data], starts, ends)
 
 
 def pieces(column: pa.Array) -> Iterator[Texts]:
-    """Cut a string column into groups of texts of about a megabyte; NULL is empty."""
+    """Cut a string column into groups of texts of about PIECE_BYTES; NULL is empty."""
     column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     if column.buffers()[2] is None:
