@@ -42,7 +42,7 @@ MINIMISER_WORDS = 8
 #: A run is cut after so many windows; only texts that repeat themselves have longer ones.
 RUN_WINDOWS = 256
 #: Buckets with more different runs than this are spread by window.
-BUCKET_RUNS = 2_000
+BUCKET_RUNS = 500
 NO_ID = 2**63 - 1
 
 
