@@ -18,6 +18,7 @@ packed repeatedly.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -28,36 +29,70 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 SENTENCE_PENALTY, TRUNCATION_PENALTY = 8, 64
 STRETCH_TOKENS = 1 << 19
-REMEMBERED_WORDS = 800_000
-ENCODED_AT_ONCE = 1_000
+#: So many words are remembered since they were last used, and as many from before.
+REMEMBERED_WORDS = 250_000
+ENCODED_AT_ONCE = 2_000
+SEPARATOR = "|"
 GROUP_CHARACTERS = 1_000_000
 
 
+def _without_cache(path: str) -> Tokenizer:
+    """The tokenizer of a file.  Its own cache only costs time where every word is encoded once."""
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model.pop("merges")]
+    settings = {name: value for name, value in model.items() if name != "type" and value is not None}
+    tokenizer.model = models.BPE(merges=merges, cache_capacity=0, **settings)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class WordTokenizer:
-    """Token ids of whole texts; each distinct word is encoded once and remembered.
+    """Token ids of whole texts; each distinct word is encoded once and remembered while it is in use.
 
     The tokenizer never merges across white space, so the ids of a text are
-    those of its words in a row.
+    those of its words in a row.  SEPARATOR must be one token when it stands alone.
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.ascii_tokenizer = _without_cache(path), _without_cache(path)
+        # ASCII words come in lower case, so there is nothing to normalise in them.
+        self.ascii_tokenizer.normalizer = normalizers.Sequence([])
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.sentence_ends = np.array([i for i in map(self.tokenizer.token_to_id, [".</w>", "!</w>", "?</w>"]) if i is not None])
+        (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+
+    def _encode(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+        """The ids of some words without separators, read as one text: many small encodings take twice as long."""
+        (encoded,) = tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        ends = [*(4 * np.flatnonzero(ids == self.separator)).tolist(), 4 * len(ids)]
+        data, start = ids.tobytes(), 0
+        for end in ends:
+            yield data[start:end]
+            start = end + 4
 
     def _learn(self, words: Iterable[str]) -> None:
-        new = [w for w in set(words) if w not in self.known]
-        for at in range(0, len(new), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
-            some = new[at:at + ENCODED_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (np.array(e.ids, np.uint32).tobytes() for e in encoded)))
+        ascii_words, others = [], []
+        for word in set(words).difference(self.known):
+            if word in self.earlier:
+                self.known[word] = self.earlier[word]
+            elif SEPARATOR in word:
+                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            else:
+                (ascii_words if word.isascii() else others).append(word)
+        for tokenizer, new in ((self.ascii_tokenizer, ascii_words), (self.tokenizer, others)):
+            for at in range(0, len(new), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+                some = new[at:at + ENCODED_AT_ONCE]
+                self.known.update(zip(some, self._encode(tokenizer, some), strict=True))
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         group, size = [], 0
@@ -71,7 +106,7 @@ class WordTokenizer:
 
     def _encode_group(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known, self.earlier = {}, self.known
         self._learn(word for words in group for word in words)
         for words in group:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)

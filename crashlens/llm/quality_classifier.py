@@ -2,13 +2,13 @@
 
 Tokens are runs of letters and digits, and runs of symbols.  Random indexing gives
 every token a sparse random index vector; the vector of a frequent token is the
-sum of the index vectors that stood next to it in the training texts, and any
+mean of the index vectors that stand next to it in all documents, and any
 other token is represented by its index vector.  A document is the mean and the
 spread of its tokens' vectors.  A two-layer network turns that into a score, and a
 temperature fitted on rows it was not trained on makes the score a probability.
 
-The model is fitted on at most `max_rows` labelled rows, taken in the order of a
-hash of their ids.  Rows whose id has a CRC-32 of 2 modulo 4 are held out: they
+The network is fitted on at most `max_rows` labelled rows, taken in the order of a
+hash of their ids; nothing else is bounded.  Rows whose id has a CRC-32 of 2 modulo 4 are held out: they
 never take part in the fit.  Every document is scored by its whole text, and by
 nothing else.
 
@@ -38,8 +38,8 @@ VOCABULARY = 4096
 #: Tokens outside the vocabulary share this many index vectors.
 INDEX_VECTORS = 4096
 HIDDEN = 32
-#: The fit's texts lie in so many partitions, each of which returns one table of vectors.
-FIT_PARTITIONS = 8
+#: So many tables of context vectors are added up in one task, and at most so many reach the driver.
+ADDED_TABLES = 16
 
 _ASCII = np.arange(256) < 128
 _ALNUM = np.array([chr(b).isalnum() for b in range(128)] + [True] * 128)
@@ -141,29 +141,57 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in words.pieces(batch.column(0)):
-            found, n = np.unique(tokens(texts)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
+        found = [tokens(texts)[0] for texts in words.pieces(batch.column(0))]
+        found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
 
 
 def _contexts(vocabulary: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per partition: for each frequent token the sum of its neighbours' index vectors."""
+    """Per partition: for each frequent token the sum of its neighbours' index vectors, and their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = QualityModel(vocabulary, np.zeros((0, DIMENSIONS)))
-        index, total = index_vectors(), np.zeros((len(vocabulary), DIMENSIONS + 1))
+        index, total = np.pad(index_vectors(), ((0, 0), (0, 1)), constant_values=1), np.zeros((len(vocabulary), DIMENSIONS + 1))
         for batch in batches:
             for texts in words.pieces(batch.column(0)):
                 hashes, owner = tokens(texts)
                 rows, own = plain.rows(hashes), (hashes % np.uint64(INDEX_VECTORS)).astype(np.int64)
                 for token, near in ((slice(1, None), slice(None, -1)), (slice(None, -1), slice(1, None))):
-                    use = (owner[token] == owner[near]) & (rows[token] < len(vocabulary))
-                    pairs, n = np.unique(rows[token][use] * INDEX_VECTORS + own[near][use], return_counts=True)
-                    np.add.at(total, pairs // INDEX_VECTORS, np.column_stack([index[pairs % INDEX_VECTORS] * n[:, None], n]))
+                    use = np.flatnonzero((owner[token] == owner[near]) & (rows[token] < len(vocabulary)))
+                    use = use[np.argsort(rows[token][use], kind="stable")]
+                    frequent, begins = np.unique(rows[token][use], return_index=True)
+                    if len(frequent):
+                        total[frequent] += np.add.reduceat(index[own[near][use]], begins)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
     return run
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for table in batch.column(0):
+            values = np.frombuffer(table.as_buffer())
+            total = values if total is None else total + values
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+
+def word_vectors(texts: DataFrame) -> QualityModel:
+    """The frequent tokens of all texts (one column) and their vectors."""
+    frequent = (texts.mapInArrow(_token_counts, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+                .orderBy(F.desc("n"), "token").limit(VOCABULARY).collect())
+    vocabulary = np.sort(np.array([r.token for r in frequent], np.int64).view(np.uint64))
+    tables = written(texts.mapInArrow(_contexts(vocabulary), "total binary"), "contexts")
+    count = tables.count()
+    while count > ADDED_TABLES:
+        count = -(-count // ADDED_TABLES)
+        tables = tables.repartition(count).mapInArrow(_added, "total binary")
+    total = np.zeros((len(vocabulary), DIMENSIONS + 1))
+    for row in tables.toLocalIterator():
+        total += np.frombuffer(row.total).reshape(total.shape)
+    return QualityModel(vocabulary, np.concatenate([total[:, :-1] / np.maximum(total[:, -1:], 1), index_vectors()]).astype(np.float32))
+
+
 def _pooled(model: QualityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,19 +208,12 @@ def held_out(id_col: str) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
           max_rows: int = MAX_ROWS) -> QualityModel:
-    """Fit the model on at most `max_rows` labelled rows that are not held out."""
+    """Word vectors of all documents, and a network fitted on at most `max_rows` labelled rows that are not held out."""
     chosen = (labels.where(F.col(label_col).isin(0, 1) & ~held_out(id_col)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("good"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    texts = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-                    .select("text", F.col("good").cast("int").alias("good")).repartition(FIT_PARTITIONS), "labelled").coalesce(FIT_PARTITIONS)
-    frequent = (texts.select("text").mapInArrow(_token_counts, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "token").limit(VOCABULARY).collect())
-    vocabulary = np.sort(np.array([r.token for r in frequent], np.int64).view(np.uint64))
-    total = np.zeros((len(vocabulary), DIMENSIONS + 1))
-    for row in texts.select("text").mapInArrow(_contexts(vocabulary), "total binary").toLocalIterator():
-        total += np.frombuffer(row.total).reshape(total.shape)
-    vectors = np.concatenate([total[:, :-1] / np.maximum(total[:, -1:], 1), index_vectors()]).astype(np.float32)
-    model = QualityModel(vocabulary, vectors)
+    model = word_vectors(docs.select(text_col))
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+             .select("text", F.col("good").cast("int").alias("good")))
     rows = texts.mapInArrow(_pooled(model), "pooled binary, good int").collect()
     pooled = np.frombuffer(b"".join(r.pooled for r in rows), np.float32).reshape(-1, 2 * DIMENSIONS)
     good = np.array([r.good for r in rows], float)

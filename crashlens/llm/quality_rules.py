@@ -12,20 +12,17 @@ with a beta prior fitted to them; a host with few documents thus keeps the
 benefit of the doubt.  On hosts whose rate exceeds `max_failure_rate`, suspicious
 documents are rejected too.  Documents that pass every rule are always kept.
 
-Results for odd rows: a NULL text has no words and is rejected; documents
-without a host form one host; repeated rows are judged alike.  Input columns
+Results for odd rows: a NULL text has no words and is rejected; documents whose
+host is NULL or empty form one host; repeated rows are judged alike.  Input columns
 come back in the struct `document`, so their names cannot clash with results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens.llm import words
 from crashlens.llm.storage import written
@@ -74,27 +71,18 @@ def counts(texts: words.Texts) -> np.ndarray:
                      np.bincount(owner[covered], minlength=n)], axis=1).astype(np.int64)
 
 
-def _measure(text_col: str, returned: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [counts(texts) for texts in words.pieces(batch.column(text_col))]
-            found = np.concatenate([np.zeros((0, len(COUNTS)), np.int64), *found])
-            document = pa.StructArray.from_arrays([batch.column(c) for c in returned], returned)
-            yield pa.RecordBatch.from_arrays([document, *(pa.array(c) for c in found.T.copy())], ["document", *COUNTS])
-
-    return run
+def _measure(column: pa.Array) -> pa.Array:
+    found = np.concatenate([np.zeros((0, len(COUNTS)), np.int64), *(counts(texts) for texts in words.pieces(column))])
+    return pa.StructArray.from_arrays([pa.array(c) for c in found.T.copy()], COUNTS)
 
 
 def measured(docs: DataFrame, text_col: str = "text", returned: list[str] | None = None) -> DataFrame:
     """The rows of `docs` as ``document`` (all columns, or those in `returned`) with their measures and rule results."""
-    returned = docs.columns if returned is None else returned
-    schema = T.StructType([T.StructField("document", T.StructType([docs.schema[c] for c in returned])),
-                           *(T.StructField(c, T.LongType()) for c in COUNTS)])
-    needed = docs.select(*dict.fromkeys([*returned, text_col]))
+    measure = F.arrow_udf(_measure, ", ".join(f"{c} long" for c in COUNTS))
     failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PCT} * n_words"
     suspicious = "10 * n_symbols > word_chars or 10 * n_dup_lines > 3 * n_lines or word_chars < 2 * n_words or word_chars > 15 * n_words"
-    return (needed.mapInArrow(_measure(text_col, returned), schema)
-            .withColumns({"base_failed": F.expr(failed), "suspicious": F.expr(suspicious)}))
+    return (docs.select(F.struct(*(docs.columns if returned is None else returned)).alias("document"), measure(text_col).alias("measures"))
+            .select("document", "measures.*").withColumns({"base_failed": F.expr(failed), "suspicious": F.expr(suspicious)}))
 
 
 def host_verdicts(rows: DataFrame, host_col: str = "source", max_failure_rate: float = MAX_FAILURE_RATE) -> DataFrame:
@@ -114,11 +102,11 @@ def host_verdicts(rows: DataFrame, host_col: str = "source", max_failure_rate: f
 def judged(docs: DataFrame, text_col: str = "text", host_col: str = "source", returned: list[str] | None = None,
            max_failure_rate: float = MAX_FAILURE_RATE) -> DataFrame:
     """`measured` rows with ``kept``, the verdict on each document."""
-    hosts = written(host_verdicts(measured(docs, text_col, [host_col]), host_col, max_failure_rate), "hosts")
-    distrusted = hosts.where("distrusted").select("host")
+    columns = docs.columns if returned is None else returned
+    rows = written(measured(docs, text_col, list(dict.fromkeys([*columns, host_col]))), "measured")
+    distrusted = written(host_verdicts(rows, host_col, max_failure_rate), "hosts").where("distrusted").select("host")
     if distrusted.count() <= BROADCAST_HOSTS:
         distrusted = F.broadcast(distrusted)
-    rows = measured(docs, text_col, list(dict.fromkeys([*(docs.columns if returned is None else returned), host_col])))
     host = F.coalesce(F.col(f"document.{host_col}").cast("string"), F.lit(""))
     return (rows.join(distrusted, host == F.col("host"), "left")
             .withColumn("kept", ~F.col("base_failed") & ~(F.col("suspicious") & F.col("host").isNotNull())).drop("host"))

@@ -11,7 +11,7 @@ task: rows are counted per narrow range of the sort key, and each range is
 ranked on its own behind the rows of the ranges before it.
 
 Results for odd rows: a NULL text has no bytes (size 1, checksum 0); rows
-without a source form a source of their own; repeated rows get places of their own.
+whose source is NULL or empty form one source; repeated rows get places of their own.
 """
 
 from __future__ import annotations
