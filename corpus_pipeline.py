@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; `run` writes
 it as Parquet and reads it again as the next stage's documents.  All stages but
 the last return the columns of `documents`.
+
+Results for odd rows, in any stage: a NULL or empty text has no words, so the
+first stage rejects it, and later stages leave it as it is or, in packing, make it
+one end mark.  Of repeated rows one is left after the near-duplicate stage.
+Columns that the stages do not know come through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,8 +25,8 @@ from crashlens.session import table_path
 
 
 def _with_text(docs: DataFrame) -> DataFrame:
-    """Bring the length column in line with a changed text."""
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    """Bring the length column, if there is one, in line with a changed text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove boilerplate lines; a document of which no word is left goes."""
     cleaned = remove_boilerplate(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return _with_text(cleaned.select("document.*", F.col("text").alias("cleaned")).withColumn("text", F.col("cleaned")).drop("cleaned"))
+    return _with_text(cleaned.select(*(F.col("text" if c == "text" else f"document.`{c}`").alias(c) for c in docs.columns)))
 
 
 def _few(ids: DataFrame) -> DataFrame:
@@ -46,15 +51,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     that their text gives them.
     """
     own_number = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
-    keyed = docs.withColumn("group_key", F.coalesce("doc_id", own_number))
-    found = written(near_duplicate_components(keyed, "group_key"), "groups")
-    kept = keyed.join(_few(found.where("component_id != group_key").select("group_key")), "group_key", "left_anti")
-    repeated = written(found.where("n_shingles > 0 and component_id = group_key").groupBy("group_key").count().where("count > 1").select("group_key"), "repeated")
+    keyed = docs.select(F.struct("*").alias("document"), "text", F.coalesce("doc_id", own_number).alias("key"))
+    found = written(near_duplicate_components(keyed, "key"), "groups")
+    kept = keyed.join(_few(found.where("component_id != key").select("key")), "key", "left_anti")
+    repeated = written(found.where("n_shingles > 0 and component_id = key").groupBy("key").count().where("count > 1").select("key"), "repeated")
     if not repeated.isEmpty():
         repeated = _few(repeated)
-        kept = (kept.join(repeated, "group_key", "left_anti")
-                .unionByName(kept.join(repeated, "group_key", "left_semi").dropDuplicates(["group_key", "text"])))
-    return kept.select(*docs.columns)
+        kept = (kept.join(repeated, "key", "left_anti")
+                .unionByName(kept.join(repeated, "key", "left_semi").dropDuplicates(["key", "text"])))
+    return kept.select("document.*")
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
