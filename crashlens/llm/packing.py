@@ -25,30 +25,40 @@ from functools import cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers
+from tokenizers import Tokenizer, models
+
+from crashlens.llm import words
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 SENTENCE_PENALTY, TRUNCATION_PENALTY = 8, 64
 STRETCH_TOKENS = 1 << 19
 #: So many words are remembered since they were last used, and as many from before.
-REMEMBERED_WORDS = 250_000
-ENCODED_AT_ONCE = 2_000
+REMEMBERED_WORDS = 300_000
+ENCODED_AT_ONCE = 500
 SEPARATOR = "|"
 GROUP_CHARACTERS = 1_000_000
 
 
-def _without_cache(path: str) -> Tokenizer:
-    """The tokenizer of a file.  Its own cache only costs time where every word is encoded once."""
-    tokenizer = Tokenizer.from_file(path)
+def _tokenizer_of(path: str, plain: bool) -> Tokenizer:
+    """The tokenizer of a file, without its cache, which only costs time where every word is encoded once.
+
+    With `plain`, it is for printable lower-case ASCII words: these need no
+    normalisation, and byte-level BPE writes their bytes as they are.
+    """
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
-    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model.pop("merges")]
-    settings = {name: value for name, value in model.items() if name != "type" and value is not None}
+        config = json.load(file)
+    model = config["model"]
+    if plain:
+        config["normalizer"] = None
+        config["pre_tokenizer"]["pretokenizers"] = [p for p in config["pre_tokenizer"]["pretokenizers"] if p["type"] != "ByteLevel"]
+    tokenizer = Tokenizer.from_str(json.dumps(config))
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+    settings = {name: value for name, value in model.items() if name not in ("type", "merges") and value is not None}
     tokenizer.model = models.BPE(merges=merges, cache_capacity=0, **settings)
     tokenizer.encode_special_tokens = True
     return tokenizer
@@ -62,17 +72,15 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer, self.ascii_tokenizer = _without_cache(path), _without_cache(path)
-        # ASCII words come in lower case, so there is nothing to normalise in them.
-        self.ascii_tokenizer.normalizer = normalizers.Sequence([])
+        self.tokenizer, self.plain_tokenizer = _tokenizer_of(path, plain=False), _tokenizer_of(path, plain=True)
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.sentence_ends = np.array([i for i in map(self.tokenizer.token_to_id, [".</w>", "!</w>", "?</w>"]) if i is not None])
         (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
 
-    def _encode(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    def _encode(self, tokenizer: Tokenizer, new: list[str]) -> Iterator[bytes]:
         """The ids of some words without separators, read as one text: many small encodings take twice as long."""
-        (encoded,) = tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(words)], add_special_tokens=False)
+        (encoded,) = tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(new)], add_special_tokens=False)
         ids = np.array(encoded.ids, np.uint32)
         ends = [*(4 * np.flatnonzero(ids == self.separator)).tolist(), 4 * len(ids)]
         data, start = ids.tobytes(), 0
@@ -80,16 +88,16 @@ class WordTokenizer:
             yield data[start:end]
             start = end + 4
 
-    def _learn(self, words: Iterable[str]) -> None:
-        ascii_words, others = [], []
-        for word in set(words).difference(self.known):
+    def _learn(self, used: Iterable[str]) -> None:
+        plain, others = [], []
+        for word in set(used).difference(self.known):
             if word in self.earlier:
                 self.known[word] = self.earlier[word]
             elif SEPARATOR in word:
                 self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
             else:
-                (ascii_words if word.isascii() else others).append(word)
-        for tokenizer, new in ((self.ascii_tokenizer, ascii_words), (self.tokenizer, others)):
+                (plain if word.isascii() and word.isprintable() else others).append(word)
+        for tokenizer, new in ((self.plain_tokenizer, plain), (self.tokenizer, others)):
             for at in range(0, len(new), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
                 some = new[at:at + ENCODED_AT_ONCE]
                 self.known.update(zip(some, self._encode(tokenizer, some), strict=True))
@@ -107,9 +115,9 @@ class WordTokenizer:
     def _encode_group(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.earlier = {}, self.known
-        self._learn(word for words in group for word in words)
-        for words in group:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+        self._learn(word for text in group for word in text)
+        for text in group:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.uint32)
 
 
 @cache
@@ -183,24 +191,23 @@ class _Stream:
         return pieces
 
 
-def _packed(path: str, length: int, with_ids: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def frame(pieces: list[tuple]) -> pd.DataFrame:
-        out = pd.DataFrame(pieces, columns=["id", "start", "doc_tokens", "sequence_id", "offset", "ids"])
-        out["id"] = out["id"].astype("Int64")
-        out["length"] = [len(ids) for ids in out["ids"]]
-        out["ids_crc32"] = [crc32(np.ascontiguousarray(ids, "<u4")) for ids in out["ids"]]
+def _packed(path: str, length: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def frame(pieces: list[tuple]) -> pa.RecordBatch:
+        doc_id, start, doc_tokens, sequence_id, offset, ids = zip(*pieces) if pieces else [()] * 6
+        columns = {"id": doc_id, "start": start, "length": map(len, ids), "ids_crc32": (crc32(np.ascontiguousarray(i, "<u4")) for i in ids),
+                   "doc_tokens": doc_tokens, "sequence_id": sequence_id, "offset": offset}
+        found = {name: pa.array(values, pa.int64()) for name, values in columns.items()}
         if with_ids:
-            out["ids"] = [ids.astype(np.int32) for ids in out["ids"]]
-        else:
-            del out["ids"]
-        return out
+            offsets = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
+            found["ids"] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)))
+        return pa.RecordBatch.from_pydict(found)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
         stream = _Stream(tokenizer.sentence_ends, length, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            ids = batch["id"].astype(object).where(batch["id"].notna(), None)
-            for doc_id, tokens in zip(ids, tokenizer.encode_all(text or "" for text in batch["text"])):
+            texts = (text or "" for some in words.strings(batch.column(1)) for text in some)
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), tokenizer.encode_all(texts)):
                 stream.add(doc_id, np.append(tokens, np.uint32(END_OF_DOCUMENT)))
                 if stream.size >= STRETCH_TOKENS:
                     yield frame(stream.packed(last=False))
@@ -221,4 +228,4 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str | None = None, length:
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     schema = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(_packed(path, length, with_ids), schema + (", ids array<int>" if with_ids else "")).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(_packed(path, length, with_ids), schema + (", ids array<int>" if with_ids else "")).withColumnRenamed("id", id_col)

@@ -24,10 +24,11 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm import words
 from crashlens.llm.storage import written
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -105,10 +106,10 @@ def chains(text: str) -> Iterator[Chain]:
         tokens = list(TOKEN.finditer(text, begin, end))
         here = next(i for i, t in enumerate(tokens) if t.end() >= match.end())
         tokens = tokens[max(here - CONTEXT, 0):here + CONTEXT + 1]
-        words = [t[0] for t in tokens]
+        near = [t[0] for t in tokens]
         possible = np.array([t.start() >= match.start() and bool(LONG.match(t[0])) for t in tokens])
         done = max(t.end() for t in tokens)
-        yield Chain([t.span() for t in tokens], [_features(words, i, of_text) for i in range(len(words))], possible)
+        yield Chain([t.span() for t in tokens], [_features(near, i, of_text) for i in range(len(near))], possible)
 
 
 class SecretField:
@@ -249,15 +250,17 @@ def written_spans(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def _scan(field: SecretField) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan(field: SecretField) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base = [pattern_spans(text or "") for text in batch["text"]]
-            found = pd.DataFrame({f"n_{name}": [sum(s[1] == kind for s in spans) for spans in base] for kind, name in enumerate(KINDS[:3])})
-            found["base_sha256"] = [hashlib.sha256(written_spans(spans).encode()).hexdigest() for spans in base]
-            found["spans"] = [written_spans(merged(spans, field.spans(text or ""))) for spans, text in zip(base, batch["text"])]
-            found.insert(0, "id", batch["id"].array)
-            yield found
+            at = 0
+            for texts in words.strings(batch.column(1)):
+                base = [pattern_spans(text or "") for text in texts]
+                found = {f"n_{name}": pa.array([sum(s[1] == kind for s in spans) for spans in base], pa.int64()) for kind, name in enumerate(KINDS[:3])}
+                found["base_sha256"] = pa.array([hashlib.sha256(written_spans(spans).encode()).hexdigest() for spans in base])
+                found["spans"] = pa.array([written_spans(merged(spans, field.spans(text or ""))) for spans, text in zip(base, texts)])
+                yield pa.RecordBatch.from_pydict({"id": batch.column(0).slice(at, len(texts)), **found})
+                at += len(texts)
 
     return run
 
@@ -266,7 +269,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Per document: findings per pattern, a digest of them, and ``spans``, all secrets as ``kind:start:end``."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
-    return rows.mapInPandas(_scan(train(rows, "id")), schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(_scan(train(rows, "id")), schema).withColumnRenamed("id", id_col)
 
 
 def redacted(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", id_col: str = "doc_id") -> DataFrame:
@@ -283,5 +286,7 @@ def redacted(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", id
             at = max(at, end)
         return "".join([*kept, text[at:]])
 
-    replace = F.pandas_udf(lambda texts: texts.map(clean), "string")
-    return docs.withColumn(text_col, replace(text_col))
+    def replaced(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.string()), *(pa.array(map(clean, texts), pa.string()) for texts in words.strings(column))])
+
+    return docs.withColumn(text_col, F.arrow_udf(replaced, "string")(text_col))

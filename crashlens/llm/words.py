@@ -108,6 +108,17 @@ def pieces(column: pa.Array) -> Iterator[Texts]:
         at = to
 
 
+def strings(column: pa.Array) -> Iterator[list[str | None]]:
+    """The column's texts as Python strings, about PIECE_BYTES at a time: they take several times the memory of a batch."""
+    column = column.cast(pa.large_string())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, "right")) - 1)
+        yield column.slice(at, to - at).to_pylist()
+        at = to
+
+
 def sequence_hashes(words: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of each run of `width` words that lies in one text."""
     n = len(words) - width + 1

@@ -38,7 +38,8 @@ def check(spark, texts, length=2048):
 
 
 def test_odd_texts(spark):
-    check(spark, [None, "", " ", "one two. three", "~ a~b ~~", "<|endoftext|> x", "a b\tc d ΑΣ ΑΣ. ÉÅ", "x" * 9000, "no stop " * 3000, "1,2.3!?"], 64)
+    check(spark, [None, "", " ", "one two. three", "~ a~b ~~", "<|endoftext|> x", "a b\tc d ΑΣ ΑΣ. ÉÅ", "x" * 9000, "no stop " * 3000, "1,2.3!?",
+                  "a|b | || it's don't\x00x \x7f É É Σας İx  \r\n ʼn"], 64)
     check(spark, [])
 
 
