@@ -11,7 +11,7 @@ that the split, the fit and the evaluation all see the same rows.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,8 +24,6 @@ from crashlens.models import features
 from crashlens.schema import INDEXED_FEATURES, MEASURE_FEATURES
 from crashlens.session import new_work_dir
 
-log = logging.getLogger(__name__)
-
 FOREST = "forest"
 TEXT = "text"
 
@@ -74,13 +72,19 @@ def _indexers() -> list[StringIndexer]:
     ]
 
 
+def labelled(rows: DataFrame) -> DataFrame:
+    """Rows whose severity is a whole number from 0 on; a model cannot learn from any other."""
+    return rows.where((F.col("severity") == F.floor("severity")) & (F.col("severity") >= 0))
+
+
 def fit_forest(train: DataFrame, seed: int = features.SEED) -> PipelineModel:
-    """Indexers, assembler and forest fitted on ``train``, as one model.
+    """Indexers, assembler and forest fitted on the `labelled` rows of ``train``, as one model.
 
     The category indexes are marked categorical, so the forest needs at
     least as many bins as the largest category set; ``maxBins`` is set from
     the fitted indexers instead of a fixed large number.
     """
+    train = labelled(train)
     indexers = Pipeline(stages=_indexers()).fit(train)
     widest = max(len(stage.labelsArray[0]) for stage in indexers.stages)
     assembler = VectorAssembler(
@@ -93,17 +97,25 @@ def fit_forest(train: DataFrame, seed: int = features.SEED) -> PipelineModel:
     return PipelineModel(stages=[*indexers.stages, assembler, fitted])
 
 
-def fit_text(train: DataFrame) -> PipelineModel:
-    """Tokenizer, stop words, raw term counts and logistic regression, as one model."""
-    pipeline = Pipeline(stages=[
+def fit_terms(train: DataFrame) -> PipelineModel:
+    """Tokenizer, stop words and raw term counts, fitted on the `labelled` rows of ``train``."""
+    return Pipeline(stages=[
         features.tokenizer("description", "tokens"),
         features.stop_word_remover("tokens", "terms"),
         CountVectorizer(inputCol="terms", outputCol="term_counts", vocabSize=features.VOCABULARY_SIZE,
                         minDF=1.0),
-        LogisticRegression(labelCol="severity", featuresCol="term_counts", family="multinomial",
-                           regParam=0.0, maxIter=TEXT_ITERATIONS),
-    ])
-    return pipeline.fit(train)
+    ]).fit(labelled(train))
+
+
+def fit_text(train: DataFrame, penalty: float = 0.0, terms: PipelineModel | None = None) -> PipelineModel:
+    """Term counts (``terms``, or fitted here) and logistic regression on the `labelled` rows, as one model.
+
+    ``penalty`` is the strength of a squared-weight penalty.
+    """
+    terms = terms or fit_terms(train)
+    regression = LogisticRegression(labelCol="severity", featuresCol="term_counts", family="multinomial",
+                                    regParam=penalty, maxIter=TEXT_ITERATIONS)
+    return PipelineModel(stages=[*terms.stages, regression.fit(terms.transform(labelled(train)))])
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep=("id",)) -> DataFrame:
@@ -119,7 +131,8 @@ def train(spark: SparkSession, kind: str, complete_rows: DataFrame, path: str |
     """Sample, split, fit, save and evaluate one model.
 
     The model is saved to ``path`` (a fresh folder under the checkpoint root
-    by default); held-out accuracy and weighted F1 are logged.
+    by default), and its held-out accuracy and weighted F1 beside it, in
+    ``<path>-held-out``.
     """
     rows = training_rows(spark, complete_rows, fraction, seed)
     train_part = rows.where(F.col("split") == "train").drop("split")
@@ -128,8 +141,7 @@ def train(spark: SparkSession, kind: str, complete_rows: DataFrame, path: str |
     path = path or new_work_dir(spark, f"severity-{kind}")
     model.write().overwrite().save(path)
     held_out = predict(model, test_part)
-    for row in metrics(held_out).collect():
-        log.info("%s held-out %s = %.4f over %d rows", kind, row["metric"], row["value"], row["n_test"])
+    metrics(held_out).coalesce(1).write.mode("overwrite").parquet(f"{path}-held-out")
     return TrainingRun(kind, model, path, held_out)
 
 
@@ -137,31 +149,40 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def metrics(predictions: DataFrame) -> DataFrame:
-    """``metric, value, n_test``: accuracy and weighted F1 of ``predictions``.
+def class_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``by`` columns, ``n_labelled``, ``accuracy`` and ``weighted_f1`` over the rows with a severity.
 
-    Only the per-(severity, prediction) counts leave the rows, at most one
-    row per pair of classes; every later step works on those counts.
+    Only the counts per pair of severity and prediction leave the rows, at most one
+    row per pair of classes and group; every later step works on those counts.
     """
-    pairs = predictions.groupBy("severity", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    actual = pairs.groupBy(F.col("severity").alias("label")).agg(F.sum("n").alias("actual"))
-    predicted = pairs.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
-    hits = pairs.where(F.col("severity") == F.col("prediction")).select(
-        F.col("severity").alias("label"), F.col("n").alias("tp"))
-    per_label = (actual.join(predicted, "label", "left").join(hits, "label", "left")
-                 .select("label", "actual", F.coalesce("predicted", F.lit(0)).alias("predicted"),
-                         F.coalesce("tp", F.lit(0)).alias("tp")))
+    pairs = predictions.where("severity is not null").groupBy(*by, "severity", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    actual = pairs.groupBy(*by, F.col("severity").alias("label")).agg(F.sum("n").alias("actual"))
+    predicted = pairs.groupBy(*by, F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
+    hits = pairs.where("severity = prediction").select(*by, F.col("severity").alias("label"), F.col("n").alias("tp"))
+    per_label = (actual.join(predicted, [*by, "label"], "left").join(hits, [*by, "label"], "left")
+                 .select(*by, "actual", F.coalesce("predicted", F.lit(0)).alias("predicted"), F.coalesce("tp", F.lit(0)).alias("tp")))
     # F1 = 2PR/(P+R) = 2 tp / (actual + predicted); 0 when there are no hits.
-    f1 = F.when(F.col("tp") > 0, 2.0 * F.col("tp") / (F.col("actual") + F.col("predicted"))).otherwise(0.0)
-    totals = per_label.agg(
-        F.sum("actual").alias("n_test"),
-        F.sum("tp").alias("tp"),
-        F.sum(f1 * F.col("actual")).alias("weighted"),
-    )
-    return totals.select(
-        F.inline(F.array(
-            F.struct(F.lit("accuracy").alias("metric"), (F.col("tp") / F.col("n_test")).alias("value")),
-            F.struct(F.lit("weighted_f1").alias("metric"), (F.col("weighted") / F.col("n_test")).alias("value")),
-        )),
-        F.col("n_test").cast("long").alias("n_test"),
+    f1 = 2.0 * F.col("tp") / (F.col("actual") + F.col("predicted"))
+    return per_label.groupBy(*by).agg(
+        F.sum("actual").alias("n_labelled"),
+        (F.sum("tp") / F.sum("actual")).alias("accuracy"),
+        (F.sum(f1 * F.col("actual")) / F.sum("actual")).alias("weighted_f1"),
     )
+
+
+def metrics(predictions: DataFrame) -> DataFrame:
+    """``metric, value, n_test``: accuracy and weighted F1 of ``predictions``."""
+    each = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("accuracy", "weighted_f1")])
+    return class_scores(predictions).select(F.inline(each), F.col("n_labelled").alias("n_test"))
+
+
+def daily_quality(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per arrival day and model: the rows scored, those with a severity, and the quality over these.
+
+    ``predictions`` has ``arrival_time``, ``severity`` and a column of predictions per model.
+    """
+    by = ["day", "model"]
+    each = predictions.select(F.to_date("arrival_time").alias("day"), "severity", F.inline(F.array(
+        *[F.struct(F.lit(m).alias("model"), F.col(m).alias("prediction")) for m in models])))
+    counts = each.groupBy(*by).agg(F.count(F.lit(1)).alias("n_scored"), F.count("severity").alias("n_labelled"))
+    return counts.join(class_scores(each, by).drop("n_labelled"), by, "left").select(*by, "n_scored", "n_labelled", "accuracy", "weighted_f1")

@@ -35,14 +35,9 @@ def measure_stats(measure: str, prefix: str, with_max: bool = True) -> list[Colu
     return out
 
 
-def integer_mean(col: str) -> Column:
-    """Sum divided by the row count, truncated toward zero, as a long."""
-    return F.expr(f"sum(`{col}`) div count(1)")
-
-
-def last_start_end(start: str = "start_time", end: str = "end_time") -> Column:
-    """End of the accident that starts last; the latest end among equal starts."""
-    return F.max_by(F.col(end), F.struct(F.col(start), F.col(end)))
+def integer_mean(total: str, count: str) -> Column:
+    """The mean from partial sums and their counts, truncated toward zero, as a long."""
+    return F.expr(f"sum(`{total}`) div sum(`{count}`)")
 
 
 def arg_max(value: str, order: str) -> Column:

@@ -9,12 +9,14 @@ frame that is already a single group.
 Plans are two-level: one pass over the rows aggregates per (group, city),
 partially on the map side, so a city holding a third of all rows is a single
 hash-table entry per task; the second level works on those per-city rows
-only, which number at most the cities of a group.
+only, which number at most the cities of a group.  The first level keeps numbers
+only, as Spark aggregates by hash just where every result has a fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +41,13 @@ def start_day(col: str = "start_time") -> Column:
 
 
 def _last_start() -> Column:
-    # The latest (start, end) pair: the end of the accident that starts last,
-    # the latest end among equal starts.
-    return F.max(F.struct(F.col("start_time").alias("s"), F.col("end_time").alias("e")))
+    """The latest (start, end) pair as one number: start and end in microseconds, the end in the last 19 digits."""
+    return F.max(F.expr("cast(unix_micros(start_time) as decimal(38, 0)) * 10000000000000000000BD + (unix_micros(end_time) + 1000000000000000000)"))
+
+
+def _end_of(last: Column) -> Column:
+    """The end in such a number: that of the accident starting last, the latest end among equal starts."""
+    return F.timestamp_micros((F.pmod(last, F.lit(Decimal(10**19))) - 10**18).cast("long"))
 
 
 def _group(df: DataFrame, by: Sequence[str]):
@@ -52,7 +58,7 @@ def batch_bounds(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``start_date`` (earliest start), ``end_date`` (end of the last start), ``n``."""
     return _group(df, by).agg(
         F.min("start_time").alias("start_date"),
-        _last_start()["e"].alias("end_date"),
+        _end_of(_last_start()).alias("end_date"),
         F.count(F.lit(1)).alias("n"),
     )
 
@@ -72,9 +78,8 @@ def _per_city(df: DataFrame, by: Sequence[str], extra: Sequence[Column] = ()) ->
     )
 
 
-def _bounds_of(per_city_cols=("first_start", "last")) -> list[Column]:
-    first, last = per_city_cols
-    return [F.min(first).alias("start_date"), F.max(last)["e"].alias("end_date")]
+def _bounds_of() -> list[Column]:
+    return [F.min("first_start").alias("start_date"), _end_of(F.max("last")).alias("end_date")]
 
 
 def _window(by: Sequence[str]) -> Window:
@@ -106,15 +111,15 @@ def batch_duration_stats(df: DataFrame, city: str | None = "Cincinnati",
     is the sum divided by the count, truncated toward zero.
     """
     rows = df if city is None else df.where(F.col("city") == F.lit(city))
-    return _group(rows, by).agg(
-        F.min("start_time").alias("start_date"),
-        _last_start()["e"].alias("end_date"),
-        arg_max("city", "duration_ms").alias("city_with_max_duration"),
-        F.max("duration_ms").alias("max_duration"),
-        arg_min("city", "duration_ms").alias("city_with_min_duration"),
-        F.min("duration_ms").alias("min_duration"),
-        integer_mean("duration_ms").alias("avg_duration"),
-        F.count(F.lit(1)).alias("num_of_accidents"),
+    durations = [F.max("duration_ms").alias("longest"), F.min("duration_ms").alias("shortest"), F.sum("duration_ms").alias("total")]
+    return _per_city(rows, by, durations).groupBy(*by).agg(
+        *_bounds_of(),
+        arg_max("city", "longest").alias("city_with_max_duration"),
+        F.max("longest").alias("max_duration"),
+        arg_min("city", "shortest").alias("city_with_min_duration"),
+        F.min("shortest").alias("min_duration"),
+        integer_mean("total", "n").alias("avg_duration"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("num_of_accidents"),
     )
 
 

@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.models import features, severity
+from crashlens.models import features, selection, severity
 from crashlens.plans.feed import distinct_records
 from crashlens.plans.quality import raw_accidents
 from crashlens.schema import INDEXED_FEATURES
-from crashlens.session import stored
+from crashlens.session import checkpoint_root, new_work_dir, stored
 from crashlens.sources import feed as feed_source
-
-# Models saved by this process, per data folder and kind, so that scoring
-# jobs in one session reuse one training run.
-_saved: dict[tuple[str, str], str] = {}
+from crashlens.streaming.store import read_if_written
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,16 +88,26 @@ def description_term_counts(spark: SparkSession, data_dir: str,
 
 
 def train_model(spark: SparkSession, data_dir: str, kind: str, path: str | None = None) -> severity.TrainingRun:
-    run = severity.train(spark, kind, placed_rows(spark, data_dir), path)
-    _saved[(data_dir, kind)] = run.path
-    return run
+    return severity.train(spark, kind, placed_rows(spark, data_dir), path or model_path(spark, data_dir, kind))
+
+
+def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Where the model of a data folder is saved under the checkpoint root.
+
+    The name holds a digest of the export's files with their sizes and times, so
+    that a changed export gets a new model.
+    """
+    files = raw_accidents(spark, data_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0
+    return f"{checkpoint_root(spark)}/crashlens/models/{kind}-{digest % 2**64:016x}"
 
 
 def saved_model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """The model this process last trained on ``data_dir``, training one if needed."""
-    if (data_dir, kind) not in _saved:
-        train_model(spark, data_dir, kind)
-    return _saved[(data_dir, kind)]
+    """The saved model of ``data_dir``, whichever process trained it; trained now if there is none."""
+    path = model_path(spark, data_dir, kind)
+    if read_if_written(spark, f"{path}-held-out") is None:  # written last
+        train_model(spark, data_dir, kind, path)
+    return path
 
 
 def train_severity_forest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -138,3 +145,12 @@ def severity_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(severity.metrics(run.held_out).select(
             F.lit(kind).alias("model"), "metric", "value", "n_test"))
     return parts[0].unionByName(parts[1])
+
+
+def select_severity_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Compare the severity models by cross-validation; fit the best on all complete rows and save it."""
+    rows = stored(complete_feature_rows(spark, data_dir), "complete-rows")
+    scores = selection.cross_validated(rows)
+    if not scores.isEmpty():
+        selection.fit_chosen(rows, scores).write().overwrite().save(path or new_work_dir(spark, "severity-model"))
+    return scores

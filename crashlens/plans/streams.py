@@ -85,4 +85,4 @@ def publish_accident_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = new_work_dir(spark, "accidents-topic")
     feed_source.publish_records(feed_source.record_lines(raw_accidents(spark, data_dir)), "text", path)
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep=feed_source.RECORD_END)

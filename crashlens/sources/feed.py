@@ -29,6 +29,9 @@ from crashlens.sources.accidents import CSV_OPTIONS, typed_column
 
 _CORRUPT = "_malformed"
 
+# Ends a record in a text file: unlike a line break, no field holds it.
+RECORD_END = "\x1e"
+
 # Reasons a record cannot feed the statistics, in the order they are tested.
 REJECT_REASONS: tuple[str, ...] = ("empty", "field_count", "start_time", "end_time", "weather_timestamp")
 
@@ -74,7 +77,7 @@ def read_feed_stream(spark: SparkSession, fmt: str = "parquet", path: str | None
 def deduplicate_records(feed: DataFrame, watermark: str | None = None) -> DataFrame:
     """One row per ``(topic_partition, record_offset)``.
 
-    Copies of a record are identical, so which one survives does not matter.
+    Copies of a record are identical, so distinct rows are distinct records.
     On a stream, pass a ``watermark`` delay on ``arrival_time``: the arrival
     time joins the key (it is equal in every copy), which lets Spark drop the
     de-duplication state of records older than the watermark.
@@ -82,7 +85,7 @@ def deduplicate_records(feed: DataFrame, watermark: str | None = None) -> DataFr
     if watermark is not None:
         return (feed.withWatermark("arrival_time", watermark)
                 .dropDuplicates([*FEED_KEY, "arrival_time"]))
-    return feed.dropDuplicates(list(FEED_KEY))
+    return feed.distinct()
 
 
 def split_line(value: Column | str = "value") -> Column:
@@ -97,14 +100,17 @@ def split_line(value: Column | str = "value") -> Column:
 
 
 def with_fields(feed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """``keep`` columns, the 47 text fields and ``_field_count_ok``."""
-    parsed = feed.select(*keep, "value", split_line("value").alias("_f"))
+    """``keep`` columns, the 47 text fields and ``_field_count_ok``.
+
+    The fields come out of a generator: later filters cannot be moved below
+    it, which would parse each line once more per condition.
+    """
+    parsed = feed.select(*keep, "value", F.inline(F.array(split_line("value"))))
     return parsed.select(
         *keep,
         "value",
-        *[F.col(f"_f.{c}").alias(c) for c in ACCIDENT_COLUMNS],
-        (F.col("value").isNotNull() & (F.col("value") != "") & F.col(f"_f.{_CORRUPT}").isNull())
-        .alias("_field_count_ok"),
+        *ACCIDENT_COLUMNS,
+        (F.col("value").isNotNull() & (F.col("value") != "") & F.col(_CORRUPT).isNull()).alias("_field_count_ok"),
     )
 
 
@@ -219,10 +225,13 @@ def publish_records(lines: DataFrame, fmt: str, path: str | None = None, mode: s
     """Write record lines to the ``accidents`` topic or to a text folder.
 
     ``fmt="kafka"`` takes ``kafka.bootstrap.servers`` and ``topic`` as
-    options; records carry no key.  Any file format writes ``value`` lines.
+    options; records carry no key.  Any file format writes ``value`` lines;
+    in text files a record ends with RECORD_END, as a field may hold line breaks.
     A reader paces itself with ``maxOffsetsPerTrigger`` or
     ``maxFilesPerTrigger``.
     """
+    if fmt == "text":
+        options.setdefault("lineSep", RECORD_END)
     writer = lines.select("value").write.format(fmt).options(**options)
     if fmt == "kafka":
         writer.save()
