@@ -21,9 +21,13 @@ def _window_start(col: str = "start_time", seconds: int = WINDOW_SECONDS):
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(col)) / F.lit(micros)) * F.lit(micros))
 
 
-def interval_watermarks(records: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def interval_watermarks(records: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, of_preceding: bool = False) -> DataFrame:
     """``batch_start, watermark``: one row per interval.
 
+    With ``of_preceding`` an interval gets the watermark of the interval before
+    it, by which Spark's own streaming aggregation judges late records.
+    Records without a ``start_time`` make an interval but no watermark.
+
     A running maximum over the per-interval maxima, computed in two levels so
     that no window holds every interval: within each UTC day of
     ``batch_start`` (a partitioned window), then across days, whose running
@@ -31,22 +35,31 @@ def interval_watermarks(records: DataFrame, delay_seconds: int = WATERMARK_DELAY
     """
     per_interval = records.groupBy("batch_start").agg(F.max("start_time").alias("_latest")).withColumn(
         "_day", F.to_date("batch_start"))
+    numbered = Window.partitionBy("_day").orderBy("batch_start")
     within_day = Window.partitionBy("_day").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_interval.groupBy("_day").agg(F.max("_latest").alias("_day_latest"))
+    per_day = per_interval.groupBy("_day").agg(F.max("_latest").alias("_day_latest"), F.count("*").alias("_intervals"))
     earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_day.select("_day", F.max("_day_latest").over(earlier_days).alias("_before_day"))
-    running = per_interval.select("batch_start", "_day", F.max("_latest").over(within_day).alias("_in_day"))
+    carried = per_day.select("_day", F.max("_day_latest").over(earlier_days).alias("_before_day"),
+                             F.coalesce(F.sum("_intervals").over(earlier_days), F.lit(0)).alias("_earlier"))
+    running = per_interval.select("batch_start", "_day", F.max("_latest").over(within_day).alias("_in_day"),
+                                  F.row_number().over(numbered).alias("_in_day_number"))
     latest_before = F.greatest(F.col("_in_day"), F.col("_before_day"))
-    return running.join(carried, "_day").select(
+    marks = running.join(carried, "_day").select(
         "batch_start",
+        (F.col("_earlier") + F.col("_in_day_number")).alias("number"),
         (latest_before - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
+    if of_preceding:
+        marks = marks.drop("watermark").join(marks.select((F.col("number") + 1).alias("number"), "watermark"), "number", "left")
+    return marks.select("batch_start", "watermark")
+
 
+def with_lateness(records: DataFrame, marks: DataFrame | None = None, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Records with ``window_start``, ``window_end``, ``watermark`` and ``late``.
 
-def with_lateness(records: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                  window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Records with ``window_start``, ``window_end``, ``watermark`` and ``late``."""
-    marks = interval_watermarks(records, delay_seconds)
+    ``marks`` are the watermarks of the intervals, by default those of these records.
+    """
+    marks = interval_watermarks(records) if marks is None else marks
     start = _window_start("start_time", window_seconds)
     windowed = records.select(
         "*", start.alias("window_start"),
@@ -56,13 +69,6 @@ def with_lateness(records: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECON
     return joined.withColumn("late", late)
 
 
-def window_city_counts(flagged: DataFrame) -> DataFrame:
-    """``window_start, window_end, city, n`` over the records that are not late."""
-    return (flagged.where(~F.col("late"))
-            .groupBy("window_start", "window_end", "city")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
 def late_records(flagged: DataFrame) -> DataFrame:
     """The late records with their interval and its watermark."""
     return flagged.where(F.col("late")).select(

@@ -9,10 +9,14 @@ under the session's checkpoint root unless a folder is given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.models import severity
 from crashlens.plans import models
 from crashlens.plans.quality import raw_accidents
+from crashlens.schema import SUMMARY_TABLES
 from crashlens.session import new_work_dir, pin_utc
 from crashlens.sources import feed as feed_source
 from crashlens.streaming.scoring import ScoringJob
@@ -37,9 +41,9 @@ def stored_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_statistics(spark: SparkSession, feed: DataFrame, work_dir: str, earlier_dir: str | None,
-                   city: str = "Cincinnati") -> StatisticsJob:
+                   city: str = "Cincinnati", tables: Sequence[str] = tuple(SUMMARY_TABLES)) -> StatisticsJob:
     """Run the statistics stream over every available record of the ``feed`` stream."""
-    job = StatisticsJob(spark, work_dir, earlier_dir, city)
+    job = StatisticsJob(spark, work_dir, earlier_dir, city, tables=tables)
     run_to_end(job.start(feed, UNTIL_DONE))
     return job
 
@@ -78,6 +82,14 @@ def stream_score_text(spark: SparkSession, data_dir: str, model_path: str | None
     return _stream_score(spark, data_dir, "text", model_path, work_dir)
 
 
+def stream_severity_quality(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Score the feed as a stream with both saved models; return their quality per arrival day."""
+    paths = {kind: models.saved_model_path(spark, data_dir, kind) for kind in ("forest", "text")}
+    job = ScoringJob(spark, paths, work_dir or new_work_dir(spark, "scoring"))
+    run_to_end(job.start(stored_feed_stream(spark, data_dir), UNTIL_DONE))
+    return severity.daily_quality(job.predictions(), list(paths))
+
+
 def publish_accident_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each export row as a keyless CSV line to a text folder; return the lines written.
 

@@ -64,6 +64,25 @@ SELECT window_start, window_end, city, count(*)::BIGINT AS n
 FROM flagged WHERE NOT late GROUP BY window_start, window_end, city
 """
 
+# As above, but judged by the watermark of the interval before the record's own.
+EVENT_TIME_CITY_COUNTS_STREAM = CLASSIFIED + """
+, per_interval AS (
+  SELECT to_timestamp(floor(epoch_us(arrival_time) / 30000000) * 30)::TIMESTAMP AS batch_start,
+         max(start_time) FILTER (WHERE reject_reason IS NULL) AS latest
+  FROM classified GROUP BY ALL
+),
+marks AS (
+  SELECT batch_start,
+         max(latest) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 2 HOUR AS watermark
+  FROM per_interval
+)
+SELECT date_trunc('hour', a.start_time) AS window_start, date_trunc('hour', a.start_time) + INTERVAL 1 HOUR AS window_end,
+       a.city, count(*)::BIGINT AS n
+FROM accepted a JOIN marks m ON a.batch_start = m.batch_start
+WHERE NOT coalesce(date_trunc('hour', a.start_time) + INTERVAL 1 HOUR <= m.watermark, false)
+GROUP BY ALL
+"""
+
 LATE_FEED_RECORDS = _FLAGGED + """
 SELECT topic_partition, record_offset, arrival_time, start_time, batch_start, watermark
 FROM flagged WHERE late

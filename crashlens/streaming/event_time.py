@@ -10,10 +10,13 @@ the latest count per window and city is the result.
 Spark (3.4 and later) drops a late record by the watermark of the previous
 micro-batch, not of its own: a record counts as late when its window ends at
 or before the latest ``start_time`` of the micro-batches before the previous
-one, minus the delay.  So this stream keeps some records that the stated
-rule drops: the rule compares with the latest ``start_time`` of all earlier
-micro-batches.  ``crashlens.operators.event_time`` states that rule over the
-stored feed and lists the late records.
+one, minus the delay.
+
+A stored feed is read in few, large micro-batches, where Spark alone would judge
+hardly any record late.  `HourlyCountsJob.start` therefore takes the watermark of
+every arrival interval (``crashlens.operators.event_time``) and drops the records
+that were late when they arrived; the counts are still kept in the state store
+until the watermark passes their window.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from crashlens.operators import event_time
+from crashlens.operators.summaries import arrival_interval
+from crashlens.schema import FEED_KEY
 from crashlens.sources import feed as feed_source
 
 WATERMARK_DELAY = "2 hours"
@@ -31,9 +37,9 @@ WINDOW = "1 hour"
 
 def hourly_city_counts(accepted: DataFrame, delay: str = WATERMARK_DELAY, window: str = WINDOW) -> DataFrame:
     """``window_start, window_end, city, n`` of a stream of accepted records."""
-    counts = (accepted.withWatermark("start_time", delay)
-              .groupBy(F.window("start_time", window).alias("w"), "city")
-              .agg(F.count(F.lit(1)).alias("n")))
+    windowed = accepted.withWatermark("start_time", delay).select(*FEED_KEY, "city", F.window("start_time", window).alias("w"))
+    # Copies of a record fall into one window, so they need to be remembered no longer than it.
+    counts = windowed.dropDuplicates([*FEED_KEY, "w"]).groupBy("w", "city").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "city", "n")
 
 
@@ -60,9 +66,11 @@ class HourlyCountsJob:
             F.max_by("n", "batch_id").alias("n"))
         return best
 
-    def start(self, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        """Count the accepted records of ``feed``, a stream of distinct feed records."""
+    def start(self, feed: DataFrame, trigger: dict | None = None, watermarks: DataFrame | None = None) -> StreamingQuery:
+        """Count each accepted record of the stream ``feed`` once, without those late by the ``watermarks`` of their intervals."""
         accepted = feed_source.accepted_records(feed_source.classify_records(feed))
+        if watermarks is not None:
+            accepted = event_time.with_lateness(accepted.withColumn("batch_start", arrival_interval("arrival_time")), watermarks).where("not late")
         writer = (hourly_city_counts(accepted).writeStream.outputMode("update")
                   .foreachBatch(self.process).option("checkpointLocation", self.checkpoint))
         return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()

@@ -20,18 +20,20 @@ a micro-batch costs what it touches, however long the job has run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, StructType
 
 from crashlens.operators import summaries
 from crashlens.operators.upsert import upsert_latest
 from crashlens.schema import FEED_SCHEMA, SUMMARY_TABLES
 from crashlens.session import pin_utc, table_path
 from crashlens.sources import feed as feed_source
-from crashlens.streaming.store import ARRIVAL_DAY, BatchTable, days_of, read_if_written, with_arrival_day
+from crashlens.streaming.store import BatchTable, days_of, read_if_written, with_arrival_day
 
 BY_INTERVAL = ("batch_start",)
 DEFAULT_CITY = "Cincinnati"
@@ -46,6 +48,16 @@ def summary_builders(city: str = DEFAULT_CITY) -> dict[str, Callable[[DataFrame]
     }
 
 
+def equal_rows(schema: StructType, other: str) -> Column:
+    """Whether all columns but the first equal those of the struct ``other``: NULL equals NULL, and doubles may differ by rounding."""
+    same = F.lit(True)
+    for field in schema.fields[1:]:
+        a, b = F.col(field.name), F.col(f"{other}.{field.name}")
+        close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)) if isinstance(field.dataType, DoubleType) else F.lit(False)
+        same &= a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
+    return same
+
+
 class IngestJob:
     """Append accepted records, typed, to the accident table; quarantine the rest."""
 
@@ -55,8 +67,8 @@ class IngestJob:
         self.accepted = BatchTable(spark, f"{self.work_dir}/accepted")
         self.quarantine = BatchTable(spark, f"{self.work_dir}/quarantine")
 
-    def store_records(self, batch: DataFrame, batch_id: int) -> Column:
-        """Write the micro-batch's new accepted and rejected records; return the condition on its arrival days."""
+    def store_records(self, batch: DataFrame, batch_id: int) -> list[dt.date | None]:
+        """Write the micro-batch's new accepted and rejected records; return its arrival days."""
         classified = with_arrival_day(feed_source.classify_records(feed_source.deduplicate_records(batch))).persist()
         days = days_of(classified)
         accepted = with_arrival_day(feed_source.accepted_records(classified)).withColumn(
@@ -95,8 +107,11 @@ class StatisticsJob(IngestJob):
     """Ingest plus the three keyed summary tables, upserted per arrival interval."""
 
     def __init__(self, spark: SparkSession, work_dir: str, earlier_dir: str | None = None,
-                 city: str = DEFAULT_CITY, sink: Callable[[str, DataFrame], None] | None = None):
-        """``sink(table, rows)`` may write rows to a store that upserts on ``start_date``, such as Cassandra.
+                 city: str = DEFAULT_CITY, sink: Callable[[str, DataFrame], None] | None = None,
+                 tables: Sequence[str] = tuple(SUMMARY_TABLES)):
+        """``tables`` names the keyed tables to keep.
+
+        ``sink(table, rows)`` may write rows to a store that upserts on ``start_date``, such as Cassandra.
 
         It gets an interval's row once the table has a row of a later
         interval, and `publish_rest` hands over the last one.  As the row is
@@ -105,16 +120,19 @@ class StatisticsJob(IngestJob):
         """
         super().__init__(spark, work_dir)
         self.earlier_dir = earlier_dir
-        self.builders = summary_builders(city)
-        self.intervals = {name: BatchTable(spark, f"{self.work_dir}/intervals/{name}") for name in SUMMARY_TABLES}
+        self.builders = {name: build for name, build in summary_builders(city).items() if name in tables}
+        self.intervals = {name: BatchTable(spark, f"{self.work_dir}/intervals/{name}") for name in self.builders}
         self.sink = sink
+        # Per table, the newest interval before a micro-batch, in microseconds, and that micro-batch's id.
+        self.newest_before: dict[str, tuple[int, int | None]] = {}
 
     def earlier_path(self, name: str) -> str:
         return f"{self.work_dir}/earlier/{name}"
 
     def create_tables(self) -> None:
         """Create each keyed table that is absent, from the earlier state if given."""
-        for name, schema in SUMMARY_TABLES.items():
+        for name in self.builders:
+            schema = SUMMARY_TABLES[name]
             if read_if_written(self.spark, self.earlier_path(name)) is not None:
                 continue
             earlier = read_if_written(self.spark, table_path(self.earlier_dir, name)) if self.earlier_dir else None
@@ -127,19 +145,19 @@ class StatisticsJob(IngestJob):
         """One micro-batch: store its records, then summarise the intervals it touched."""
         pin_utc(self.spark)
         days = self.store_records(batch, batch_id)
-        new = self.accepted.batch(batch_id)
-        if new is None:
+        known = self.accepted.rows(days, batch_id)
+        if known is None:
             return
-        touched = new.select(ARRIVAL_DAY, "batch_start").distinct()
-        rows = self.accepted.rows(batch_id).where(days).join(touched, [ARRIVAL_DAY, "batch_start"], "left_semi")
+        touched = known.where(F.col("batch_id") == batch_id).select("batch_start").distinct()
+        rows = known.join(touched, "batch_start", "left_semi")
         for name, build in self.builders.items():
-            self.intervals[name].write(build(rows), batch_id)
+            self.intervals[name].write(with_arrival_day(build(rows), "batch_start"), batch_id)
             if self.sink is not None:
-                self._publish_passed(name, batch_id)
+                self._publish_passed(name, batch_id, days)
 
-    def interval_rows(self, name: str, upto: int | None = None) -> DataFrame | None:
-        """The latest summary row of every interval, with the ``batch_id`` that wrote it."""
-        written = self.intervals[name].rows(upto)
+    def interval_rows(self, name: str, days: list[dt.date | None] | None = None, upto: int | None = None) -> DataFrame | None:
+        """The latest summary row of every interval, or of those of some days, with the ``batch_id`` that wrote it."""
+        written = self.intervals[name].rows(days, upto)
         if written is None:
             return None
         row = F.struct("batch_id", *SUMMARY_TABLES[name].fieldNames())
@@ -151,15 +169,24 @@ class StatisticsJob(IngestJob):
     def _publish(self, name: str, rows: DataFrame) -> None:
         self.sink(name, self._upserts(name, self.spark.createDataFrame([], SUMMARY_TABLES[name]), rows))
 
-    def _publish_passed(self, name: str, batch_id: int) -> None:
+    def _publish_passed(self, name: str, batch_id: int, days: list[dt.date | None]) -> None:
         """Hand over the rows of intervals that this micro-batch's arrivals have passed."""
-        rows = self.interval_rows(name, batch_id)
-        if rows is None:
-            return
         at = F.unix_micros("batch_start")
-        known = self.intervals[name].rows(batch_id)
-        newest, newest_before = known.agg(F.max(at), F.max(F.when(F.col("batch_id") < batch_id, at))).first()
-        self._publish(name, rows.where((at < newest) & ((F.col("batch_id") == batch_id) | (at >= F.lit(newest_before)))))
+        last_id, before = self.newest_before.get(name, (None, None))
+        if last_id != batch_id - 1 and last_id != batch_id:  # only after a start; from then on it is known
+            earlier = self.intervals[name].rows(upto=batch_id - 1)
+            before = None if earlier is None else earlier.agg(F.max(at)).first()[0]
+        known = self.interval_rows(name, days, batch_id)
+        here = None if known is None else known.agg(F.max(at)).first()[0]
+        newest = max((x for x in (before, here) if x is not None), default=None)
+        if newest is None:
+            return
+        if before is not None:  # the newest interval so far may lie on an earlier day
+            day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=before)).date()
+            known = self.interval_rows(name, sorted({day, *days} - {None}), batch_id)
+        passed = (at < newest) & ((F.col("batch_id") == batch_id) | (at >= F.lit(before)))
+        self._publish(name, known.where(passed))
+        self.newest_before[name] = (batch_id, newest)
 
     def publish_rest(self) -> None:
         """Hand over the row of each table's last interval, once the stream has ended."""
@@ -169,6 +196,21 @@ class StatisticsJob(IngestJob):
                 newest = rows.agg(F.max(F.unix_micros("batch_start"))).first()[0]
                 self._publish(name, rows.where(F.unix_micros("batch_start") == newest))
 
+    def changed_rows(self, name: str) -> DataFrame:
+        """The rows, with their ``batch_start``, that a keyed store must upsert in this order to hold the keyed table.
+
+        An interval's row is left out if the table, just before that interval, holds an equal row.
+        """
+        values = SUMMARY_TABLES[name].fieldNames()[1:]
+        earlier = self.spark.read.parquet(self.earlier_path(name)).select("start_date", *values).withColumn("batch_start", F.lit(None).cast("timestamp"))
+        rows = self.interval_rows(name)
+        if rows is None:
+            return earlier.where("false")
+        in_order = Window.partitionBy("start_date").orderBy(F.asc_nulls_first("batch_start"))
+        before = F.lag(F.struct(*values)).over(in_order)
+        compared = earlier.unionByName(rows.select("start_date", *values, "batch_start")).withColumn("before", before)
+        return compared.where(F.col("batch_start").isNotNull() & (F.col("before").isNull() | ~equal_rows(SUMMARY_TABLES[name], "before"))).drop("before")
+
     def table(self, name: str) -> DataFrame:
         """The keyed table as the last completed micro-batch left it."""
         return self._upserts(name, self.spark.read.parquet(self.earlier_path(name)), self.interval_rows(name))

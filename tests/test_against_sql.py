@@ -71,6 +71,7 @@ CASES = {
     "upsert_duration_table": (tables.upsert_duration_table, tables_sql.UPSERT_DURATION_TABLE),
     "upsert_poi_table": (tables.upsert_poi_table, tables_sql.UPSERT_POI_TABLE),
     "event_time_city_counts": (tables.event_time_city_counts, tables_sql.EVENT_TIME_CITY_COUNTS),
+    "event_time_city_counts_stream": (tables.event_time_city_counts_stream, tables_sql.EVENT_TIME_CITY_COUNTS_STREAM),
     "late_feed_records": (tables.late_feed_records, tables_sql.LATE_FEED_RECORDS),
     "stream_accident_statistics": (streams.stream_accident_statistics, tables_sql.STREAM_ACCIDENT_STATISTICS),
     "ingest_accident_feed": (streams.ingest_accident_feed, tables_sql.INGEST_ACCIDENT_FEED),
