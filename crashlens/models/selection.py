@@ -40,11 +40,16 @@ def with_fold(rows: DataFrame, folds: int = FOLDS, seed: int = features.SEED) ->
 
 
 def cross_validated(rows: DataFrame, folds: int = FOLDS, seed: int = features.SEED) -> DataFrame:
-    """``candidate, n_rows, accuracy, weighted_f1, chosen``: the quality of each candidate over all rows."""
+    """``candidate, n_rows, accuracy, weighted_f1, chosen``: the quality of each candidate over all rows.
+
+    Rows are not predicted if the other folds hold none to learn from; without any rows there is no candidate.
+    """
     dealt = stored(with_fold(rows, folds, seed), "folds")
-    parts = []
+    parts = [dealt.where("false").select(F.col("severity").cast("int"), F.lit(0).alias("prediction"), F.lit("").alias("candidate"))]
     for fold in range(folds):
         train, test = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+        if severity.labelled(train).isEmpty():
+            continue
         parts += [severity.predict(model, test, ()).withColumn("candidate", F.lit(name)) for name, model in fitted(train)]
     scores = stored(severity.class_scores(reduce(DataFrame.unionByName, parts), ["candidate"]), "cross-validation")
     best = scores.orderBy(F.desc("weighted_f1"), "candidate").first()

@@ -82,9 +82,10 @@ def stream_score_text(spark: SparkSession, data_dir: str, model_path: str | None
     return _stream_score(spark, data_dir, "text", model_path, work_dir)
 
 
-def stream_severity_quality(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_severity_quality(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                            model_paths: dict[str, str] | None = None) -> DataFrame:
     """Score the feed as a stream with both saved models; return their quality per arrival day."""
-    paths = {kind: models.saved_model_path(spark, data_dir, kind) for kind in ("forest", "text")}
+    paths = model_paths or {kind: models.saved_model_path(spark, data_dir, kind) for kind in ("forest", "text")}
     job = ScoringJob(spark, paths, work_dir or new_work_dir(spark, "scoring"))
     run_to_end(job.start(stored_feed_stream(spark, data_dir), UNTIL_DONE))
     return severity.daily_quality(job.predictions(), list(paths))
