@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from crashlens.llm import words
+from crashlens.llm.storage import limit_batches
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -227,5 +228,6 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str | None = None, length:
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     schema = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(_packed(path, length, with_ids), schema + (", ids array<int>" if with_ids else "")).withColumnRenamed("id", id_col)
