@@ -24,15 +24,16 @@ from crashlens.schema import (
 CSV_OPTIONS = {"escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def read_accident_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_accident_export(spark: SparkSession, path: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Read the raw export, every field as text.
 
     ``fmt="csv"`` reads the original export, a file or a folder of files that
-    each begin with a header; quoted fields may hold line breaks.  Any other
-    format is read as stored (Parquet by default).
+    each begin with a header.  Quoted fields may hold line breaks, so one task reads
+    a whole file; without ``line_breaks`` many tasks share a large file.  Any
+    other format is read as stored (Parquet by default).
     """
     if fmt == "csv":
-        return spark.read.csv(path, schema=RAW_ACCIDENT_SCHEMA, header=True, multiLine=True, lineSep="\n", **CSV_OPTIONS)
+        return spark.read.csv(path, schema=RAW_ACCIDENT_SCHEMA, header=True, multiLine=line_breaks, lineSep="\n", **CSV_OPTIONS)
     return spark.read.format(fmt).load(path).select(*ACCIDENT_COLUMNS)
 
 

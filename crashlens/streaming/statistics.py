@@ -13,9 +13,8 @@ Both jobs read the feed with Structured Streaming and do their work in
 A 30-second arrival interval may be spread over several micro-batches, so a
 micro-batch summarises each interval it touches from all of that interval's
 records so far.  A keyed table is the earlier table with the latest row of
-every interval upserted.  It therefore equals the batch statement of the same
-upserts (``crashlens.plans.tables``) wherever micro-batches begin and end, and
-a micro-batch costs what it touches, however long the job has run.
+every interval upserted.  It therefore does not depend on where micro-batches begin
+and end, and a micro-batch costs what it touches, however long the job has run.
 """
 
 from __future__ import annotations
