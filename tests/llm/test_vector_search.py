@@ -48,6 +48,28 @@ def test_pruned_block_keeps_every_possible_result():
     draw = np.random.default_rng(3)
     vectors = draw.integers(-100, 100, (500, 32))
     vectors[7] = vectors[8] = 90
-    queries = np.full((1, 32), 80)
-    found = vector_search.best_in_block(queries, vectors, np.zeros((1, 500), bool), 2)
-    assert {7, 8} <= set(found[0]) and len(found[0]) < 100
+    found = vector_search.Postings.of(vectors).possible_results(np.full((1, 32), 80), np.zeros((1, 500), bool), 2, np.array([-np.inf]))
+    assert {7, 8} <= set(found[1]) and len(found[1]) < 100
+
+
+def test_postings_are_ordered_by_impact_and_hold_every_component():
+    vectors = np.random.default_rng(4).integers(-300, 300, (50, 7))
+    vectors[3] = 0
+    postings = vector_search.Postings.of(vectors)
+    digits = [int(abs(v)).bit_length() for v in postings.values]
+    assert digits == sorted(digits, reverse=True) and len(postings.ends) == len(set(digits))
+    assert (postings.vectors(7) == vectors).all()
+    for end, left in zip(postings.ends, postings.left):
+        assert np.allclose(left, np.linalg.norm(vectors - postings.vectors(7, 0, end), axis=1))
+
+
+def test_scores_reached_in_other_blocks_stop_a_search_earlier():
+    draw = np.random.default_rng(5)
+    vectors, queries = np.floor(draw.normal(size=(4000, 64)) * 32).astype(int), np.floor(draw.normal(size=(20, 64)) * 32).astype(int)
+    postings, scores = vector_search.Postings.of(vectors), queries @ vectors.T
+    reached = np.sort(scores, axis=1)[:, -3].astype(float)
+    read = []
+    postings.vectors = lambda *at, plain=postings.vectors: read.append(at[-1]) or plain(*at)
+    which, rows = postings.possible_results(queries, np.zeros(scores.shape, bool), 5, reached)
+    assert set(zip(*np.nonzero(scores >= reached[:, None]))) <= set(zip(which, rows))
+    assert len(which) < 0.1 * scores.size and read[-1] < len(postings.values)
