@@ -1,13 +1,17 @@
 """Licence scan with a positional index of licence notices.
 
-The words of a few well-known notices form an index: word -> (notice, position).
-For each notice whose mandatory phrase a text contains, those of the notice's words
-in the text that are rarest in the whole corpus (highest inverse document frequency)
-are looked up, and their postings vote for the places where it would have to begin.
-Every notice has its own rarest words, so none can displace another.
-At such a place the notice's words are compared one by one; a notice counts as
-found if enough of them stand where they should.  Four short phrases name a
-licence family on their own, wherever they stand.
+Notices are the standard headers and main clauses of common licences, their full
+names, and their SPDX identifiers.  A notice counts as found where at least
+MIN_SHARE of its words stand in their places and its mandatory phrase stands
+somewhere in the text.
+
+For each notice whose mandatory phrase a text contains, those of its words that
+are rarest in the whole corpus (highest inverse document frequency) are looked
+up in the text.  Each one votes for the place where the notice would have to
+begin.  More words are looked up than may differ, so the right place gets
+several votes: only where that many postings meet are all words compared.
+Every notice has its own rarest words, so none can displace another.  Four short
+phrases name a licence family on their own, wherever they stand.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, compared in
 lower case.  Results for odd rows: a NULL text has no words, no labels and the
@@ -16,7 +20,6 @@ score 0; repeated rows come out repeated.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,30 +38,56 @@ NOTICES = [
     ("apache-2.0", "apache license version 2", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "apache license version 2", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
      "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("apache-2.0", "distributed on an as is basis", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+     "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+     "governing permissions and limitations under the License."),
     ("mit", "mit license", "Released under the MIT License"),
     ("mit", "without restriction", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
      "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("mit", "without restriction", "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+     "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+     "conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("gpl-3.0", "general public license version 3", "This work is licensed under the GNU General Public License, version 3"),
+    ("gpl-3.0", "either version 3", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the "
+     "License, or (at your option) any later version"),
+    ("gpl-2.0", "either version 2", "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the "
+     "License, or (at your option) any later version"),
     ("gpl", "terms of the gnu general public license", "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("lgpl", "gnu lesser general public license", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "gnu lesser general public license", "GNU Lesser General Public License"),
+    ("agpl", "gnu affero general public license", "GNU Affero General Public License"),
     ("cc-by-nc", "cc by nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "cc by sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by", "creative commons attribution 4 0 international", "Creative Commons Attribution 4.0 International"),
+    ("cc-by-sa", "creative commons attribution sharealike", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by-nc", "creative commons attribution noncommercial", "Creative Commons Attribution-NonCommercial"),
+    ("cc0-1.0", "cc0 1 0 universal", "CC0 1.0 Universal"),
     ("bsd", "redistribution and use in source and binary forms", "Redistribution and use in source and binary forms, with or without modification, "
      "are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "endorse or promote products", "may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("mpl-2.0", "mozilla public license", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("epl", "eclipse public license", "Eclipse Public License"),
     ("isc", "use copy modify and or distribute", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
      "is hereby granted"),
+    ("zlib", "must not be misrepresented", "The origin of this software must not be misrepresented; you must not claim that you wrote the original software"),
+    ("bsl-1.0", "boost software license", "Boost Software License - Version 1.0"),
     ("unlicense", "released into the public domain", "This is free and unencumbered software released into the public domain"),
 ]
+#: Identifiers of the SPDX licence list that a file may name after "SPDX-License-Identifier:"; the label is the identifier in lower case.
+SPDX_IDENTIFIERS = [
+    "0BSD", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0",
+    "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "EUPL-1.2", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only",
+    "GPL-3.0-or-later", "ISC", "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MIT-0",
+    "MPL-2.0", "Unlicense", "Zlib",
+]
 MIN_SHARE = 0.8
-#: Number of rarest words looked up per notice and text: more than the words that may differ in any notice.
-LOOKED_UP = 8
+#: So many postings of a notice must meet at a place before its words are compared there, or all that are sure to if they are fewer.
+MIN_VOTES = 4
 
 IS_GAP = np.zeros(256, bool)
 IS_GAP[:128] = [not chr(b).isalnum() for b in range(128)]
 
 
-
 def _hashes(phrase: str) -> np.ndarray:
     (texts,) = words.pieces(pa.array([phrase]))
     starts, ends, _ = texts.runs(IS_GAP)
@@ -73,35 +102,47 @@ def _places(hashes: np.ndarray, owner: np.ndarray, phrase: np.ndarray) -> np.nda
     return found
 
 
+def _all_notices() -> list[tuple[str, str, str]]:
+    named = ((name.lower(), f"SPDX-License-Identifier: {name}") for name in SPDX_IDENTIFIERS)
+    return NOTICES + [(label, text, text) for label, text in named]
+
+
 class NoticeIndex:
-    """Postings of all notices and the rarity of their words in the corpus."""
+    """The words of all notices by position, and their rarity in the corpus."""
 
     def __init__(self, frequency: dict[int, int]) -> None:
-        self.notices = [(label, _hashes(phrase), _hashes(text)) for label, phrase, text in NOTICES]
+        self.notices = [(label, _hashes(phrase), _hashes(text)) for label, phrase, text in _all_notices()]
         self.families = [(label, _hashes(phrase)) for phrase, label in FAMILY_PHRASES.items()]
-        self.frequency = frequency
-        self.postings: dict[int, list[tuple[int, int]]] = {}
-        for number, (_, _, text) in enumerate(self.notices):
-            for at, word in enumerate(text.tolist()):
-                self.postings.setdefault(word, []).append((number, at))
-        self.vocabulary = np.array(sorted(self.postings), np.uint64)
+        self.vocabulary = np.unique(np.concatenate([text for _, _, text in self.notices]))
+        #: Positions of each notice, that of its rarest word first.
+        self.rarest = [np.array(sorted(range(len(text)), key=lambda at: (frequency.get(int(text[at]), 0), at))) for _, _, text in self.notices]
+
+    def begins(self, text: np.ndarray, number: int) -> np.ndarray:
+        """Where a notice can begin: places at which enough postings of its rarest words meet."""
+        notice, rarest = self.notices[number][2], self.rarest[number]
+        present = rarest[np.isin(notice[rarest], text)]
+        # Words that the text lacks differ everywhere; so many others may differ as well.
+        may_differ = len(notice) - int(np.ceil(MIN_SHARE * len(notice))) - (len(notice) - len(present))
+        if may_differ < 0:
+            return np.zeros(0, np.int64)
+        looked_up = present[:may_differ + MIN_VOTES]
+        places = np.flatnonzero(np.isin(text, notice[looked_up]))
+        places = places[np.argsort(text[places], kind="stable")]
+        here = text[places]
+        low, high = np.searchsorted(here, notice[looked_up]), np.searchsorted(here, notice[looked_up], "right")
+        begins, votes = np.unique(np.concatenate([places[a:b] - at for a, b, at in zip(low, high, looked_up)]), return_counts=True)
+        return begins[votes >= len(looked_up) - may_differ]
 
     def match(self, text: np.ndarray, allowed: set[int]) -> dict[str, float]:
         """Labels of the allowed notices found in a text, each with the share of words in place."""
-        at = np.flatnonzero(np.isin(text, self.vocabulary))
-        here = text[at].tolist()
-        present = set(here)
-        rare = {number: set(sorted(present.intersection(self.notices[number][2].tolist()), key=lambda w: (self.frequency.get(w, 0), w))[:LOOKED_UP])
-                for number in allowed}
-        votes = Counter((number, place - position) for place, word in zip(at.tolist(), here)
-                        for number, position in self.postings[word] if word in rare.get(number, ()))
         found: dict[str, float] = {}
-        for number, begin in votes:
+        for number in allowed:
             label, _, notice = self.notices[number]
-            low, high = max(begin, 0), min(begin + len(notice), len(text))
-            share = float(np.mean(np.append(text[low:high] == notice[low - begin:high - begin], np.zeros(len(notice) - (high - low), bool))))
-            if share >= MIN_SHARE:
-                found[label] = max(found.get(label, 0.0), share)
+            for begin in self.begins(text, number).tolist():
+                low, high = max(begin, 0), min(begin + len(notice), len(text))
+                share = np.count_nonzero(text[low:high] == notice[low - begin:high - begin]) / len(notice)
+                if share >= MIN_SHARE:
+                    found[label] = max(found.get(label, 0.0), share)
         return found
 
     def scan(self, texts: words.Texts) -> pd.DataFrame:

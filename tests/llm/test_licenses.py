@@ -1,8 +1,11 @@
 """Licence scan against a plain search for phrases, and notices with small changes."""
 
+import random
 import re
 
-from crashlens.llm.licenses import FAMILY_PHRASES, LOOKED_UP, MIN_SHARE, NOTICES, NoticeIndex, license_scan
+import pytest
+
+from crashlens.llm.licenses import FAMILY_PHRASES, MIN_SHARE, NOTICES, SPDX_IDENTIFIERS, license_scan
 
 
 def phrases(text):
@@ -43,8 +46,47 @@ def test_a_text_with_all_notices_gets_every_label(spark):
     assert {label for label, _, _ in NOTICES} <= set(found[0].labels.split(",")) and found[0].score == 1
 
 
-def test_enough_words_are_looked_up_for_every_notice():
-    assert all(len(text) * (1 - MIN_SHARE) < LOOKED_UP for _, _, text in NoticeIndex({}).notices)
+def split(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+
+
+def compared_everywhere(text):
+    """Labels and best share, from every notice at every place of a text."""
+    words, found = split(text), {}
+    named = [(name.lower(), f"SPDX-License-Identifier: {name}") for name in SPDX_IDENTIFIERS]
+    for label, phrase, notice in NOTICES + [(label, line, line) for label, line in named]:
+        phrase, notice = split(phrase), split(notice)
+        if any(words[i:i + len(phrase)] == phrase for i in range(len(words))):
+            for begin in range(-len(notice), len(words)):
+                same = sum(0 <= begin + i < len(words) and words[begin + i] == word for i, word in enumerate(notice))
+                if same / len(notice) >= MIN_SHARE:
+                    found[label] = max(found.get(label, 0), same / len(notice))
+    return set(found), max(found.values(), default=0)
+
+
+def test_changed_notices_are_found_as_by_comparing_everywhere(spark):
+    # Notices with words changed, cut or added on purpose for this test.
+    draw = random.Random(6)
+    texts = []
+    for _, phrase, notice in NOTICES * 6:
+        words = notice.split()
+        for _ in range(draw.randrange(len(words) // 3 + 1)):
+            words[draw.randrange(len(words))] = draw.choice(["the", "license", "software", "changed"])
+        cut = draw.choice([0, 0, 1, 3])
+        texts.append(" ".join(["the license"] * draw.randrange(3) + words[cut:] + draw.choice([[], [phrase], words])))
+    found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r.labels for r in found}) > 10
+    for r in found:
+        labels, score = compared_everywhere(texts[r.doc_id])
+        assert set(filter(None, r.labels.split(","))) == labels | set(filter(None, r.base_labels.split(",")))
+        assert r.score == pytest.approx(score)
+
+
+def test_names_and_identifiers(spark):
+    texts = {"GNU Lesser General Public License v2.1": "lgpl", "# SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: MIT": "mit",
+             "SPDX-License-Identifier: unknown": "", "Apache-2.0": ""}
+    found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in found} == texts
 
 
 def test_empty_table(spark):
