@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.hot_keys import joined_by_key
 from crashlens.llm.storage import written
 
 MIN_SITES = 10
@@ -42,14 +43,14 @@ def required_sites(line: Column, min_sites: int = MIN_SITES) -> Column:
 
 
 def boilerplate_lines(lines: DataFrame) -> DataFrame:
-    """Hashes of the lines found on at least `required` sites, from rows (line, site, required)."""
+    """The lines found on at least `required` sites and their ``n_rows``, from rows (line, site, required)."""
     spread = written(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-                                               F.max("required").alias("required"))
+                                               F.max("required").alias("required"), F.count("*").alias("n_rows"))
                      .where(F.col("sites") >= F.col("required") * (1 - UNSURE)), "line-spread")
     sure = F.col("sites") > F.col("required") * (1 + UNSURE)
-    exact = (lines.join(spread.where(~sure), "line", "left_semi").select("line", "site", "required").distinct()
-             .groupBy("line", "required").count().where(F.col("count") >= F.col("required")))
-    return spread.where(sure).select("line").union(exact.select("line"))
+    exact = (joined_by_key(lines.select("line", "site"), spread.where(~sure).select("line", "required", "n_rows"), ["line"], "n_rows").distinct()
+             .groupBy("line", "required", "n_rows").count().where(F.col("count") >= F.col("required")))
+    return spread.where(sure).select("line", "n_rows").union(exact.select("line", "n_rows"))
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
@@ -63,10 +64,11 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .where(F.trim("content") != "")
         .select("id", "version", "order", "site", "at", F.xxhash64(F.trim("content")).alias("line"),
                 required_sites(F.trim("content"), min_sites).alias("required")), "lines")
-    repeated = written(lines.join(boilerplate_lines(lines), "line"), "boilerplate")
+    found = written(boilerplate_lines(lines), "boilerplate")
+    repeated = written(joined_by_key(lines, found, ["line"], "n_rows").drop("n_rows"), "repeated-lines")
     place = F.struct("order", "version", "at")
-    first = repeated.groupBy("line").agg(F.min(place).alias("first"))
-    removed = (repeated.join(first, "line").where(~place.eqNullSafe(F.col("first")))
+    first = written(repeated.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n_rows")), "first-places")
+    removed = (joined_by_key(repeated, first, ["line"], "n_rows").where(~place.eqNullSafe(F.col("first")))
                .groupBy("id", "version").agg(F.sort_array(F.collect_set("at")).alias("removed")))
     # The kept lines are the stretches between removed ones.
     kept = F.expr("""flatten(transform(concat(removed, array(size(lines))), (stop, i) ->

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import words
 from crashlens.llm.components import components
+from crashlens.llm.hot_keys import joined_by_key
 from crashlens.llm.storage import written
 
 SHINGLE_WORDS = 5
@@ -221,9 +222,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     first = written(_links(_with_one_member(buckets), sets), "first-links")
     second = written(_links(_between_components(buckets, components(first)), sets), "second-links")
     joined = components(first.union(second))
-    classes = described.where("n > 0").groupBy("key_a", "key_b").agg(F.min("id").alias("class_id"))
-    named = classes.join(joined, classes.class_id == joined.node, "left").select(
-        "key_a", "key_b", F.coalesce("component", "class_id").alias("component"))
-    return (described.select("id", "n", "key_a", "key_b").join(named, ["key_a", "key_b"], "left")
+    classes = described.where("n > 0").groupBy("key_a", "key_b").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
+    named = written(classes.join(joined, classes.class_id == joined.node, "left").select(
+        "key_a", "key_b", "copies", F.coalesce("component", "class_id").alias("component")), "classes")
+    found = joined_by_key(described.where("n > 0").select("id", "n", "key_a", "key_b"), named, ["key_a", "key_b"], "copies")
+    return (found.select("id", "n", "component").union(described.where("n = 0").select("id", "n", "id"))
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
