@@ -1,11 +1,8 @@
 """Approximate top cities and duration quantiles, for very large accident tables.
 
-``heavy_hitters`` keeps, per partition, a Misra-Gries summary of at most
-``k`` counters, folded in batch by batch.  Each counter underestimates its
-key's count in that partition by at most ``rows / (k + 1)``; summing the
-summaries of all partitions by key therefore underestimates a key's total by
-at most ``R / (k + 1)``, with ``R`` the rows overall.  Only ``k`` rows per
-partition reach the shuffle, however many distinct keys the table holds.
+Top keys come from Spark's mergeable frequent-items sketch (``approx_top_k``).
+It tracks a fixed number of keys, however many the table holds, and every
+estimate is off by at most ``error`` times the rows.
 
 Quantiles use Spark's mergeable quantile summaries (``percentile_approx``),
 whose rank error is at most ``n / accuracy``; every returned value occurs in
@@ -15,60 +12,31 @@ its group.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens.operators.ranking import top_k
 
+#: A sketch with room for m keys is off by at most this over m, as a share of the rows.
+SKETCH_ERROR = 3.5
 
-def counters_for(error: float) -> int:
-    """Counters per partition for an undercount of at most ``error`` times the rows."""
-    return max(1, math.ceil(1.0 / error) - 1)
 
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(keys: Sequence[str], k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        for batch in batches:
-            counts = batch.groupby(list(keys), dropna=False, sort=False).size()
-            if summary is not None:
-                counts = summary.add(counts, fill_value=0)
-            summary = _reduce(counts.astype("int64"), k)
-        if summary is not None and len(summary):
-            out = summary.rename("n").reset_index()
-            yield out
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Per key, the summed per-partition Misra-Gries counters, ``n_estimate``.
+def approx_top_keys(df: DataFrame, keys: Sequence[str], limit: int = 10,
+                    error: float = 0.0005) -> DataFrame:
+    """The ``limit`` keys with the highest estimated counts, ``n_estimate``, ties by key ascending.
 
     Keys must be string columns; NULL keys count like any other value.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in keys]
-                          + [T.StructField("n", T.LongType())])
-    partial = df.select(*keys).mapInPandas(_summaries(keys, k), schema)
-    return partial.groupBy(*keys).agg(F.sum("n").alias("n_estimate"))
-
-
-def approx_top_keys(df: DataFrame, keys: Sequence[str], limit: int = 10,
-                    error: float = 0.0005) -> DataFrame:
-    """The ``limit`` keys with the highest estimated counts, ties by key ascending."""
-    estimates = heavy_hitters(df, keys, counters_for(error))
-    return top_k(estimates, "n_estimate", limit, list(keys))
+    tracked = max(limit, math.ceil(SKETCH_ERROR / error))
+    # The sketch takes single values, so the key columns travel as one JSON text.
+    schema = ", ".join(f"`{c}` string" for c in keys)
+    found = (df.select(F.to_json(F.struct(*keys)).alias("key"))
+             .agg(F.expr(f"approx_top_k(key, {tracked}, {tracked})").alias("top"))
+             .select(F.inline("top"))
+             .select(F.from_json("item", schema).alias("key"), F.col("count").alias("n_estimate")))
+    return top_k(found.select("key.*", "n_estimate"), "n_estimate", limit, list(keys))
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], col: str, quantiles: Sequence[float],

@@ -157,11 +157,11 @@ def all_reports(df: DataFrame, start=DEFAULT_START, end=DEFAULT_END, state: str
 
 
 def reports_as_rows(reports: dict[str, DataFrame]) -> DataFrame:
-    """Stack reports into one frame: ``report, row``, the row as JSON text."""
+    """Stack reports into one frame: ``report, row``, the row as JSON text with its NULL fields."""
     frames = []
     for name, report in reports.items():
         frames.append(
-            report.select(F.to_json(F.struct(*report.columns)).alias("row"))
+            report.select(F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"}).alias("row"))
             .withColumn("report", F.lit(name))
         )
     stacked = frames[0]

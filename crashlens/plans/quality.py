@@ -70,9 +70,9 @@ def _period_rows(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
 
 def approx_top_cities(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                       limit: int = 10, error: float = 0.0005) -> DataFrame:
-    """Top (state, city) pairs by a per-partition Misra-Gries estimate.
+    """Top (state, city) pairs by a frequent-items sketch.
 
-    Each estimate undercounts by at most ``error`` times the period's rows.
+    Each estimate is off by at most ``error`` times the period's rows.
     """
     rows = _period_rows(spark, data_dir, start, end).where(F.col("city").isNotNull())
     return approx_top_keys(rows, ["state", "city"], limit, error)
