@@ -5,10 +5,11 @@ ends are events of +1 and -1, summed per moment; the running sum is taken per
 city and day, on top of what earlier days left open, so that a city with a large
 share of all accidents is still spread over many tasks.
 
-``secondary`` pairs each accident with earlier ones nearby.  Accidents lie in
-cells of two hours, two miles of latitude and at least two miles of longitude; a
-partner can only lie in the same or an adjacent cell, so the join is an equality
-join on cells and compares no distant accidents.
+``secondary`` pairs each accident with earlier ones nearby.  The globe and time are
+cut into cells several times as large as two partners can be apart.  Each accident
+looks for partners in its own cell only; an earlier one is copied into the few other
+cells that its followers may lie in.  So all partners of an accident meet in one
+place, and they are counted there without moving any pair.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 NEARBY_KM = 3.218688
 FOLLOW_SECONDS = 2 * 3600
+# Side of a cell, in greatest distances of two partners, and its time span, in longest waits.
+# Larger cells need fewer copies but compare more accidents.
+CELL_SIDE = 4
+CELL_SPAN = 2
 
 
 def peak_open(accidents: DataFrame) -> DataFrame:
@@ -54,14 +59,14 @@ def distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def _cells_around(band: Column, reach: float) -> Column:
-    """Into how many cells a band of latitude is cut, each at least as wide as two accidents can be apart.
+def _cells_around(band: Column, side: float) -> Column:
+    """Into how many cells a band of latitude is cut, each at least ``side`` (in radians) wide.
 
-    The width in degrees grows towards the poles; it is taken at the far edge of
-    the next band, since a partner may lie there.  At a pole one cell remains.
+    The width in degrees grows towards the poles; it is taken at the edge nearer
+    to one.  At a pole one cell remains.
     """
-    edge = F.least((F.greatest(F.abs(band), F.abs(band + 1)) + 1) * math.degrees(reach), F.lit(90.0))
-    sine = math.sin(reach) / F.greatest(F.cos(F.radians(edge)), F.lit(1e-9))
+    edge = F.least(F.greatest(F.abs(band), F.abs(band + 1)) * math.degrees(side), F.lit(90.0))
+    sine = math.sin(side) / F.greatest(F.cos(F.radians(edge)), F.lit(1e-9))
     return F.when(sine >= 1, 1).otherwise(F.greatest(F.floor(2 * math.pi / F.asin(F.least(sine, F.lit(1.0)))), F.lit(1))).cast("long")
 
 
@@ -69,6 +74,23 @@ def _cell(lng: Column, cells: Column) -> Column:
     return F.floor((lng + 180) / 360 * cells)
 
 
+def _with_cells_of_followers(rows: DataFrame, reach: float, side: float, follow_micros: int) -> DataFrame:
+    """Each accident once per ``slot, band, cell`` in which one that followed it may lie."""
+    lat, lng, started = F.col("start_lat"), F.col("start_lng"), F.unix_micros("start_time")
+    height, up = math.degrees(side), math.degrees(reach)
+    # How far east or west a point within reach can lie; near a pole, anywhere.
+    across = F.when(F.abs(lat) + up >= 90, 180.0).otherwise(F.degrees(F.asin(F.least(math.sin(reach) / F.cos(F.radians(lat)), F.lit(1.0)))))
+    slots = F.sequence(F.floor(started / (CELL_SPAN * follow_micros)), F.floor((started + follow_micros) / (CELL_SPAN * follow_micros)))
+    bands = F.sequence(F.floor((lat - up) / height), F.floor((lat + up) / height))
+    cells = F.col("cells")
+    west, east = _cell(lng - F.col("across"), cells), _cell(lng + F.col("across"), cells)
+    around = F.transform(F.sequence(west, F.least(east, west + cells - 1)), lambda cell: F.pmod(cell, cells))
+    return (rows.select("*", across.alias("across"), slots.alias("slots"), F.explode(bands).alias("band"))
+            .withColumn("cells", _cells_around(F.col("band"), side))
+            .select(*rows.columns, "slots", "band", F.explode(around).alias("cell"))
+            .select(*rows.columns, F.explode("slots").alias("slot"), "band", "cell"))
+
+
 def secondary(accidents: DataFrame, nearby_km: float = NEARBY_KM, follow_seconds: int = FOLLOW_SECONDS) -> DataFrame:
     """Accidents that started within ``follow_seconds`` after another one at most ``nearby_km`` away.
 
@@ -76,27 +98,26 @@ def secondary(accidents: DataFrame, nearby_km: float = NEARBY_KM, follow_seconds
     one that started last (the first id among equals).  Rows without an id, a
     start time or a valid position are left out; repeated rows count once.
     """
-    own = ["id", "start_time", "start_lat", "start_lng"]
+    own, place = ["id", "start_time", "start_lat", "start_lng"], ["slot", "band", "cell"]
     rows = (accidents.where("id is not null and start_time is not null and start_lat between -90 and 90 and start_lng between -180 and 180")
             .select(*own).distinct())
     reach = nearby_km / EARTH_RADIUS_KM * 1.0001  # slightly wide, so that rounding loses no pair at the edge
-    slot = F.floor(F.unix_micros("start_time") / (follow_seconds * 1_000_000))
-    band = F.floor(F.col("start_lat") / math.degrees(reach))
-    earlier = rows.select(F.col("id").alias("a_id"), F.col("start_time").alias("a_time"), F.col("start_lat").alias("a_lat"),
-                          F.col("start_lng").alias("a_lng"), slot.alias("slot"), band.alias("band"),
-                          _cell(F.col("start_lng"), _cells_around(band, reach)).alias("cell"))
-    later = (rows.select(*own, F.explode(F.array(slot, slot - 1)).alias("slot"), band.alias("own_band"))
-             .select(*own, "slot", F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda step: F.col("own_band") + step)).alias("band"))
-             .withColumn("cells", _cells_around(F.col("band"), reach)))
-    around = F.array_distinct(F.transform(F.array(*map(F.lit, (-1, 0, 1))),
-                                          lambda step: F.pmod(_cell(F.col("start_lng"), F.col("cells")) + step, F.col("cells"))))
-    later = later.select(*own, "slot", "band", F.explode(around).alias("cell"))
+    side = min(CELL_SIDE * reach, math.pi / 2)
+    follow_micros = follow_seconds * 1_000_000
+    band = F.floor(F.col("start_lat") / math.degrees(side))
+    cells = _cells_around(band, side)
     # Longitude 180 is the same meridian as -180 and belongs to the first cell.
-    earlier = earlier.withColumn("cell", F.pmod("cell", _cells_around(F.col("band"), reach)))
+    later = rows.select(*own, F.floor(F.unix_micros("start_time") / (CELL_SPAN * follow_micros)).alias("slot"),
+                        band.alias("band"), F.pmod(_cell(F.col("start_lng"), cells), cells).alias("cell"))
+    earlier = _with_cells_of_followers(rows, reach, side, follow_micros).withColumnsRenamed(
+        {"id": "a_id", "start_time": "a_time", "start_lat": "a_lat", "start_lng": "a_lng"})
     waited = F.unix_micros("start_time") - F.unix_micros("a_time")
-    pairs = later.join(earlier, ["slot", "band", "cell"]).where(
-        (F.col("id") != F.col("a_id")) & (waited > 0) & (waited <= follow_seconds * 1_000_000)
-        & (distance_km("a_lat", "a_lng", "start_lat", "start_lng") <= nearby_km))
-    return (pairs.groupBy(*own, "a_id").agg(F.max("a_time").alias("a_time"))
-            .groupBy(*own).agg(F.count("*").alias("n_primary"),
-                               F.min(F.struct(-F.unix_micros("a_time"), "a_id"))["a_id"].alias("primary_id")))
+    # Spark takes the copies for no larger than the accidents and might broadcast them, after which the pairs would have to move.
+    pairs = later.join(earlier.hint("merge"), place).where(
+        (waited > 0) & (waited <= follow_micros) & (F.abs(F.col("start_lat") - F.col("a_lat")) <= math.degrees(reach))
+        & (F.col("id") != F.col("a_id")) & (distance_km("a_lat", "a_lng", "start_lat", "start_lng") <= nearby_km))
+    # Grouped by place too, the pairs stay where the join has put them.
+    return (pairs.groupBy(*place, *own, "a_id").agg(F.max("a_time").alias("a_time"))
+            .groupBy(*place, *own).agg(F.count("*").alias("n_primary"),
+                                       F.min(F.struct(-F.unix_micros("a_time"), "a_id"))["a_id"].alias("primary_id"))
+            .drop(*place))

@@ -39,6 +39,15 @@ def test_secondary_accidents_everywhere_on_earth(spark):
     assert len(expected) > 100
 
 
+def test_pairs_are_counted_where_they_meet(spark):
+    """A crowded place has many more pairs than accidents; none of them is moved after the join."""
+    rows = spark.range(100).selectExpr("string(id) AS id", "timestamp_seconds(id) AS start_time", "34.0D AS start_lat", "-118.0D AS start_lng")
+    found = overlap.secondary(rows)
+    above_join, join, _ = found._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")
+    assert join and "Exchange" not in above_join
+    assert {(int(r.id), r.n_primary, int(r.primary_id)) for r in found.collect()} == {(n, n, n - 1) for n in range(1, 100)}
+
+
 def test_peak_open_over_several_days(spark):
     """Accidents left open by earlier days count; one that ends as another starts does not overlap it."""
     def at(hours: float) -> dt.datetime:
