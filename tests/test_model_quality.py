@@ -42,6 +42,15 @@ def test_rows_with_a_broken_severity_are_left_out_of_the_fit(spark, small_dir):
         assert severity.predict(fit(rows.union(broken)), rows).count() == rows.count()
 
 
+def test_scores_take_one_pass_over_the_predictions(spark):
+    """Predicting is the costly part, so the rows are not predicted anew for each count."""
+    once = spark.range(100).selectExpr("int(id % 3) AS severity", "int(id % 2) AS prediction")
+    assert severity.class_scores(once)._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (3, 2), (None, 1)], "severity int, prediction int")
+    (found,) = severity.class_scores(rows).collect()
+    assert (found.n_labelled, found.accuracy) == (4, 0.5) and abs(found.weighted_f1 - (2 * 2 / 3 + 0.5) / 4) < 1e-12
+
+
 def test_no_rows_give_no_candidate(spark, small_dir):
     rows = models.complete_feature_rows(spark, small_dir).limit(0)
     assert selection.cross_validated(rows).collect() == []
