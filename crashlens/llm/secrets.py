@@ -21,21 +21,23 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import or_
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm import words
 from crashlens.llm.storage import written
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
+#: In lower case; a text without any of them holds no assigned value.  Looking for them is much cheaper than the pattern.
+ASSIGNED_NAMES = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Texts that match may hold findings.
-FINDING = f"(?i:{ASSIGN.pattern})|{ACCESS.pattern}|{HEX.pattern}"
 KINDS = ["assign", "access", "hex", "model"]
 
 MIN_TOKEN = 12
@@ -52,6 +54,7 @@ BEGIN, INSIDE, OUTSIDE = range(3)
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9+/_=-]")
 REST = re.compile(r"[A-Za-z0-9+/_=-]*")
+CASE_RUNS = re.compile("[0-9]+|[A-Z]+|[^0-9A-Z]+")
 LONG = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}")
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -59,12 +62,20 @@ Span = tuple[int, int, int]  # start, number of the kind, end
 
 def pattern_spans(text: str) -> list[Span]:
     """Findings of the three patterns, by start and then kind."""
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+    lower, found = text.lower(), []
+    if any(name in lower for name in ASSIGNED_NAMES):
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(found)
 
 
+def may_hold_findings(text: str) -> Column:
+    """Whether a text column matches one of the three patterns, whatever the length of an assigned value."""
+    named = reduce(or_, [F.lower(text).contains(name) for name in ASSIGNED_NAMES])
+    return named & F.col(text).rlike(f"(?i:{ASSIGN.pattern})") | F.col(text).rlike(ACCESS.pattern) | F.col(text).rlike(HEX.pattern)
+
+
 def _shape(token: str) -> str:
     """Character classes in order of appearance, without repetition: ``aB3xyz`` is ``aA0a``."""
     classes = re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", re.sub("[0-9]+", "0", token)))
@@ -73,7 +84,7 @@ def _shape(token: str) -> str:
 
 def _features(tokens: list[str], at: int, of_text: list[str]) -> list[int]:
     token = tokens[at]
-    changes = sum((a.isdigit(), a.isupper()) != (b.isdigit(), b.isupper()) for a, b in zip(token, token[1:]))
+    changes = len(CASE_RUNS.findall(token)) - 1
     names = [f"shape {_shape(token)}", f"length {min(len(token) // 4, 12)}", f"distinct {min(len(set(token)) // 3, 8)}",
              f"changes {min(changes // 2, 10)}", *of_text]
     for step in (-3, -2, -1, 1):
@@ -85,11 +96,20 @@ def _features(tokens: list[str], at: int, of_text: list[str]) -> list[int]:
 
 @dataclass
 class Chain:
-    """Tokens around a possible secret: their spans, features, and which may belong to a secret."""
+    """Tokens around a possible secret: their spans, which may belong to a secret, and features of the whole text."""
 
     spans: list[tuple[int, int]]
-    features: list[list[int]]
-    possible: np.ndarray
+    tokens: list[str]
+    possible: list[bool]
+    of_text: list[str]
+
+    def features_at(self, at: int) -> list[int]:
+        return _features(self.tokens, at, self.of_text)
+
+    @cached_property
+    def features(self) -> list[list[int]]:
+        """Of every token; most chains are decoded without them."""
+        return [self.features_at(at) for at in range(len(self.tokens))]
 
 
 def chains(text: str) -> Iterator[Chain]:
@@ -106,10 +126,9 @@ def chains(text: str) -> Iterator[Chain]:
         tokens = list(TOKEN.finditer(text, begin, end))
         here = next(i for i, t in enumerate(tokens) if t.end() >= match.end())
         tokens = tokens[max(here - CONTEXT, 0):here + CONTEXT + 1]
-        near = [t[0] for t in tokens]
-        possible = np.array([t.start() >= match.start() and bool(LONG.match(t[0])) for t in tokens])
-        done = max(t.end() for t in tokens)
-        yield Chain([t.span() for t in tokens], [_features(near, i, of_text) for i in range(len(near))], possible)
+        spans = [t.span() for t in tokens]
+        done = spans[-1][1]
+        yield Chain(spans, [t[0] for t in tokens], [a >= match.start() and b - a >= MIN_TOKEN for a, b in spans], of_text)
 
 
 class SecretField:
@@ -121,7 +140,7 @@ class SecretField:
 
     def _scores(self, chain: Chain) -> np.ndarray:
         scores = np.array([self.weights[f].sum(axis=0) for f in chain.features])
-        scores[~chain.possible, :OUTSIDE] = -1e9
+        scores[np.logical_not(chain.possible), :OUTSIDE] = -1e9
         scores[0, INSIDE] = -1e9
         return scores
 
@@ -131,7 +150,25 @@ class SecretField:
         return steps
 
     def decode(self, chain: Chain) -> list[int]:
-        """The most probable tags (Viterbi)."""
+        """The most probable tags.
+
+        A token that cannot belong to a secret is outside.  So a candidate between two
+        such tokens depends on no other candidate, and is decided by its own features.
+        """
+        if any(a and b for a, b in zip(chain.possible, chain.possible[1:])):
+            return self._viterbi(chain)
+        return [BEGIN if possible and self._begins_alone(chain, at) else OUTSIDE for at, possible in enumerate(chain.possible)]
+
+    def _begins_alone(self, chain: Chain, at: int) -> bool:
+        """Whether a candidate without a candidate beside it is a secret."""
+        begin, _, outside = self.weights[chain.features_at(at)].sum(axis=0)
+        if at > 0:
+            begin, outside = begin + self.steps[OUTSIDE, BEGIN], outside + self.steps[OUTSIDE, OUTSIDE]
+        if at + 1 < len(chain.tokens):
+            begin, outside = begin + self.steps[BEGIN, OUTSIDE], outside + self.steps[OUTSIDE, OUTSIDE]
+        return begin >= outside
+
+    def _viterbi(self, chain: Chain) -> list[int]:
         scores, steps = self._scores(chain), self._transitions()
         best, back = scores[0], []
         for row in scores[1:]:
@@ -233,7 +270,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_t
     share of the CHAINS_PER_TEXT * `max_texts` chains.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("draw"))
-    drawn = written(rows.where(F.col("text").rlike(LONG.pattern)).select("draw", F.col("text").rlike(FINDING).alias("finding")), "training-draws")
+    drawn = written(rows.where(F.col("text").rlike(LONG.pattern)).select("draw", may_hold_findings("text").alias("finding")), "training-draws")
     draws = [r.draw for part in ("finding", "not finding") for r in drawn.where(part).orderBy("draw").limit(max_texts // 2).collect()]
     cut = F.pandas_udf(lambda texts: texts.map(_stretches), "string")
     sample = rows.where(F.col("draw").isin(draws)).dropDuplicates(["draw"]).select("draw", cut("text").alias("text")).collect()

@@ -91,3 +91,28 @@ def test_training_draws_from_the_whole_table(spark):
 
 def test_empty_table(spark):
     assert secrets.secret_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_only_candidates_are_described_and_the_most_probable_tags_stay(monkeypatch):
+    draw, described = random.Random(3), []
+    field, features = secrets.SecretField(), secrets._features
+    monkeypatch.setattr(secrets, "_features", lambda tokens, at, of_text: described.append(tokens[at]) or features(tokens, at, of_text))
+    text = "one two three " + made_up(draw, "credential")[0] + " four\nfive, internationalization six"
+    field.spans(text)
+    assert len(described) == 2 and min(map(len, described)) >= secrets.MIN_TOKEN
+    # Made-up lines in which candidates stand alone, side by side and at either end, under weights of any sign and none.
+    pieces = ["internationalization", "a1B2c3D4e5F6g7", "word", "=", "é", "x" * 40]
+    lines = [" ".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(300)]
+    random_weights = secrets.np.random.default_rng(0)
+    for scale in (0, 1):
+        field.weights, field.steps = (scale * random_weights.normal(size=x.shape) for x in (field.weights, field.steps))
+        for chain in (c for line in lines for c in secrets.chains(line)):
+            assert field.decode(chain) == field._viterbi(chain)
+
+
+def test_texts_that_may_hold_findings(spark):
+    texts = [*TEXTS, "ToKen:x", "API_KEY=1", "apikey 1", "tokens: 5", "secretK=1", "AKIA", "AKIA" + "B" * 14, "f" * 15, "F" * 16, "Kİpasswd=a"]
+    plain = re.compile(f"(?a:(?i:{secrets.ASSIGN.pattern}))|{secrets.ACCESS.pattern}|{secrets.HEX.pattern}")
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts) if t is not None], "i int, text string")
+    found = {r.i: r.found for r in table.select("i", secrets.may_hold_findings("text").alias("found")).collect()}
+    assert found == {i: bool(plain.search(t)) for i, t in enumerate(texts) if t is not None}
