@@ -28,6 +28,9 @@ from crashlens.schema import POI_FLAGS
 # The arrival interval that makes one micro-batch of the statistics stream.
 MICRO_BATCH_SECONDS = 30
 
+# All that the summaries read of an accident, besides the grouping columns.
+SUMMARISED_COLUMNS = ("city", "start_time", "end_time", "duration_ms", *POI_FLAGS)
+
 
 def arrival_interval(col: str = "arrival_time", seconds: int = MICRO_BATCH_SECONDS) -> Column:
     """Start of the ``seconds``-long interval, counted from the epoch, holding ``col``."""

@@ -149,10 +149,13 @@ class StatisticsJob(IngestJob):
             return
         touched = known.where(F.col("batch_id") == batch_id).select("batch_start").distinct()
         rows = known.join(touched, "batch_start", "left_semi")
+        if len(self.builders) > 1:  # read and match the records once for all tables
+            rows = rows.select("batch_start", *summaries.SUMMARISED_COLUMNS).persist()
         for name, build in self.builders.items():
             self.intervals[name].write(with_arrival_day(build(rows), "batch_start"), batch_id)
             if self.sink is not None:
                 self._publish_passed(name, batch_id, days)
+        rows.unpersist()
 
     def interval_rows(self, name: str, days: list[dt.date | None] | None = None, upto: int | None = None) -> DataFrame | None:
         """The latest summary row of every interval, or of those of some days, with the ``batch_id`` that wrote it."""

@@ -86,3 +86,17 @@ def test_ingest_and_quarantine_hold_each_record_once(spark, small_dir, tmp_path)
     assert max(kept.values()) == 1 and max(held.values()) == 1
     assert not set(kept) & set(held)
     assert set(kept) | set(held) == distinct
+
+
+def test_a_micro_batch_reads_its_records_once_for_all_tables(spark, small_dir, tmp_path):
+    job = StatisticsJob(spark, str(tmp_path), small_dir)
+    given = []
+
+    def noted(build):
+        return lambda rows: given.append((rows, rows.storageLevel.useMemory)) or build(rows)
+
+    job.builders = {name: noted(build) for name, build in job.builders.items()}
+    job.create_tables()
+    job.process(feed.feed_table(spark, small_dir), 0)
+    assert len(given) == len(SUMMARY_TABLES) and all(rows is given[0][0] and kept for rows, kept in given)
+    assert not given[0][0].storageLevel.useMemory  # given back afterwards
